@@ -79,10 +79,13 @@ def _deletion_variants(key: F.Column, max_deletions: int) -> F.Column:
             ),
         )
 
+    def deleter(d):
+        return lambda e: delete_one(e, d)
+
     level = F.array(F.struct(key.alias("v"), F.lit(0).alias("d")))
     out = level
     for d in range(1, max_deletions + 1):
-        level = F.array_distinct(F.flatten(F.transform(level, lambda e, d=d: delete_one(e, d))))
+        level = F.array_distinct(F.flatten(F.transform(level, deleter(d))))
         out = F.concat(out, level)
     return out
 
