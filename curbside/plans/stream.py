@@ -122,10 +122,10 @@ daily AS (SELECT scope, scope_key, day, count(*) AS n FROM s GROUP BY ALL)"""
 
 STREAM_DAILY_COUNTS_SQL = f"WITH {_VALID_CTE} SELECT * FROM daily"
 
-STREAM_RUNNING_TOTALS_SQL = f"WITH {_VALID_CTE} SELECT scope, scope_key, sum(n) AS total FROM daily GROUP BY ALL"
+STREAM_RUNNING_TOTALS_SQL = f"WITH {_VALID_CTE} SELECT scope, scope_key, CAST(sum(n) AS BIGINT) AS total FROM daily GROUP BY ALL"
 
 STREAM_RUNNING_MOMENTS_SQL = f"""WITH {_VALID_CTE}
-SELECT scope, scope_key, count(n) AS count, sum(n) AS sum, avg(n) AS mean, stddev_pop(n) AS std,
+SELECT scope, scope_key, count(n) AS count, CAST(sum(n) AS BIGINT) AS sum, avg(n) AS mean, stddev_pop(n) AS std,
        min(n) AS min, max(n) AS max FROM daily GROUP BY ALL"""
 
 _MONTHLY_CTE = f"""{_VALID_CTE},
@@ -133,24 +133,24 @@ obs AS (SELECT DISTINCT day FROM daily WHERE scope = 'all'),
 firsts AS (SELECT scope, scope_key, min(day) AS first_day FROM daily GROUP BY ALL),
 grid AS (SELECT f.scope, f.scope_key, o.day, COALESCE(d.n, 0) AS n FROM firsts f JOIN obs o ON o.day >= f.first_day
          LEFT JOIN daily d ON d.scope = f.scope AND d.scope_key = f.scope_key AND d.day = o.day),
-monthly AS (SELECT scope, scope_key, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS count, sum(n) AS sum,
+monthly AS (SELECT scope, scope_key, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS count, CAST(sum(n) AS BIGINT) AS sum,
                    avg(n) AS mean, stddev_pop(n) AS std, min(n) AS min, max(n) AS max FROM grid GROUP BY ALL),
-monthly_total AS (SELECT *, sum(sum) OVER (PARTITION BY scope, scope_key ORDER BY month) AS total_so_far FROM monthly)"""
+monthly_total AS (SELECT *, CAST(sum(sum) OVER (PARTITION BY scope, scope_key ORDER BY month) AS BIGINT) AS total_so_far FROM monthly)"""
 
 STREAM_MONTHLY_REPORT_SQL = f"WITH {_MONTHLY_CTE} SELECT * FROM monthly_total"
 
 STREAM_YEARLY_REPORT_SQL = f"""WITH {_MONTHLY_CTE},
-y AS (SELECT scope, scope_key, CAST(year(month) AS INTEGER) AS year, count(sum) AS count, sum(sum) AS sum,
+y AS (SELECT scope, scope_key, CAST(year(month) AS INTEGER) AS year, count(sum) AS count, CAST(sum(sum) AS BIGINT) AS sum,
              avg(sum) AS mean, stddev_pop(sum) AS std, min(sum) AS min, max(sum) AS max FROM monthly_total GROUP BY ALL)
-SELECT *, sum(sum) OVER (PARTITION BY scope, scope_key ORDER BY year) AS total_so_far FROM y"""
+SELECT *, CAST(sum(sum) OVER (PARTITION BY scope, scope_key ORDER BY year) AS BIGINT) AS total_so_far FROM y"""
 
 STREAM_LIFETIME_REPORT_SQL = f"""WITH {_VALID_CTE},
 c AS (SELECT day, n FROM daily WHERE scope = 'all'),
-mo AS (SELECT date_trunc('month', day) AS p, sum(n) AS n FROM c GROUP BY ALL),
-yr AS (SELECT year(day) AS p, sum(n) AS n FROM c GROUP BY ALL)
-SELECT 'day' AS level, count(n) AS count, sum(n) AS sum, avg(n) AS mean, stddev_pop(n) AS std, min(n) AS min, max(n) AS max FROM c
-UNION ALL SELECT 'month', count(n), sum(n), avg(n), stddev_pop(n), min(n), max(n) FROM mo
-UNION ALL SELECT 'year', count(n), sum(n), avg(n), stddev_pop(n), min(n), max(n) FROM yr"""
+mo AS (SELECT date_trunc('month', day) AS p, CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY ALL),
+yr AS (SELECT year(day) AS p, CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY ALL)
+SELECT 'day' AS level, count(n) AS count, CAST(sum(n) AS BIGINT) AS sum, avg(n) AS mean, stddev_pop(n) AS std, min(n) AS min, max(n) AS max FROM c
+UNION ALL SELECT 'month', count(n), CAST(sum(n) AS BIGINT), avg(n), stddev_pop(n), min(n), max(n) FROM mo
+UNION ALL SELECT 'year', count(n), CAST(sum(n) AS BIGINT), avg(n), stddev_pop(n), min(n), max(n) FROM yr"""
 
 STREAM_TOP_STREETS_SQL = f"""WITH {_MONTHLY_CTE},
 r AS (SELECT month, scope, CAST(row_number() OVER (PARTITION BY month, scope ORDER BY total_so_far DESC, scope_key) AS INTEGER)

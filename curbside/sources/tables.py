@@ -108,3 +108,21 @@ def materialize(spark: SparkSession, path: str, build, compression: str = "snapp
     if not is_materialized(spark, path):
         write_parquet(build(), path, compression=compression, partition_by=partition_by)
     return spark.read.parquet(path)
+
+
+def header_groups(spark: SparkSession, glob: str) -> DataFrame:
+    """Text files grouped by their exact first line, to expose schema drift.
+
+    Only the first split of each file is scanned for its first line; the
+    result has one row per distinct header with the files that carry it.
+    """
+    lines = spark.read.text(glob).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    first = lines.where(F.col("block_start") == 0).groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
+    return first.groupBy("header").agg(
+        F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("file")).alias("files")
+    )
