@@ -16,9 +16,10 @@ from curbside.functions import codes as C
 from curbside.operators import cleaning
 from curbside.operators.geo import street_centroids
 from curbside.plans import common
+from curbside.session import scratch_path
 from curbside.sources.tables import read_table
 from curbside.streaming import clusters, reports
-from curbside.streaming.daily_counts import daily_counts_from_messages, quarantine
+from curbside.streaming.daily_counts import daily_counts_from_messages, message_drop_counts, quarantine
 from curbside.streaming.records import RECORD_TEXT_FIELDS, encode_records
 
 
@@ -34,6 +35,20 @@ def stream_quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFram
     return quarantine(_messages(spark, folder))
 
 
+def stream_message_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages read, and those dropped as invalid, late or duplicate."""
+    return message_drop_counts(_messages(spark, folder))
+
+
+def stored_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily counts written once to a new table under the checkpoint
+    folder and read back, so reports that read them several times compute
+    them once and start from a short lineage."""
+    path = scratch_path(spark, "daily-counts")
+    stream_daily_counts(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.running_totals(stream_daily_counts(spark, folder))
 
@@ -43,7 +58,7 @@ def stream_running_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_report(stream_daily_counts(spark, folder))
+    return reports.monthly_report(stored_daily_counts(spark, folder))
 
 
 def stream_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +66,7 @@ def stream_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lifetime_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lifetime_report(stream_daily_counts(spark, folder))
+    return reports.lifetime_report(stored_daily_counts(spark, folder))
 
 
 def stream_top_streets(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,15 +80,24 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partiti
     the input partitioning.
     """
     out = df
+    conf_key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark = df.sparkSession
+    previous = spark.conf.get(conf_key, None)
     if target_file_mb:
-        spark = df.sparkSession
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{target_file_mb}m")
+        spark.conf.set(conf_key, f"{target_file_mb}m")
         keys = list(partition_by) if partition_by else []
         out = out.hint("rebalance", *keys) if keys else out.hint("rebalance")
     writer = out.write.mode(mode).option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    try:
+        writer.parquet(path)
+    finally:
+        if target_file_mb:
+            if previous is None:
+                spark.conf.unset(conf_key)
+            else:
+                spark.conf.set(conf_key, previous)
     return path
 
 
