@@ -19,7 +19,7 @@ from curbside.operators import models as M
 from curbside.plans import common
 from curbside.plans.sql_parts import CLEANED_ALL_CTE, CLEANED_CTE, CONVERTED_CTE
 from curbside.session import checkpoint_root
-from curbside.sources.tables import materialize
+from curbside.sources.tables import is_materialized, materialize
 
 
 # Column lists of the stored feature tables; a change of either gives a new
@@ -79,16 +79,57 @@ def _violation_input(spark, folder):
 VIOLATION_NUMERIC = [c for c in FE.VIOLATION_FEATURES if c not in FE.VIOLATION_CATEGORICAL]
 
 
+MODEL_VERSION = "1"
+
+
+def _fitted(spark: SparkSession, folder: str, task: str, model: str, fit) -> M.Fitted:
+    """Fit one model once per input folder: predictions and wall times are
+    stored under the checkpoint folder and reused by later reports on the same
+    split, such as the model comparison."""
+    spec = f"{folder.rstrip('/')}|{task}|{model}|{MODEL_VERSION}|" + ",".join(_FEATURE_LAYOUT[task])
+    base = f"{checkpoint_root(spark)}/models/{task}-{model}-{hashlib.sha1(spec.encode()).hexdigest()[:12]}"
+    if is_materialized(spark, f"{base}/timing") and is_materialized(spark, f"{base}/predictions"):
+        t = spark.read.json(f"{base}/timing").first()
+        return M.Fitted(spark.read.parquet(f"{base}/predictions"), t["fit_seconds"], t["predict_seconds"])
+    fitted = fit()
+    fitted.predictions.write.mode("overwrite").parquet(f"{base}/predictions")
+    spark.createDataFrame([(fitted.fit_seconds, fitted.predict_seconds)], "fit_seconds double, predict_seconds double").write.mode(
+        "overwrite"
+    ).json(f"{base}/timing")
+    return M.Fitted(spark.read.parquet(f"{base}/predictions"), fitted.fit_seconds, fitted.predict_seconds)
+
+
+def _high_ticket_model(spark, folder, model):
+    data = _high_ticket_input(spark, folder)
+    fitters = {
+        "logistic": lambda: M.fit_logistic(data, FE.HIGH_TICKET_FEATURES, "high_ticket_day"),
+        "boosted": lambda: M.fit_boosted_classifier(data, FE.HIGH_TICKET_FEATURES, "high_ticket_day"),
+        "sgd": lambda: M.fit_sgd(data, FE.HIGH_TICKET_FEATURES, "high_ticket_day"),
+    }
+    return _fitted(spark, folder, "high_ticket", model, fitters[model])
+
+
+def _violation_model(spark, folder, model):
+    data = _violation_input(spark, folder)
+    cat = FE.VIOLATION_CATEGORICAL
+    fitters = {
+        "logistic": lambda: M.fit_logistic(data, VIOLATION_NUMERIC, "violation_code", cat, multiclass=True),
+        "boosted": lambda: M.fit_boosted_classifier(data, VIOLATION_NUMERIC, "violation_code", cat),
+        "sgd": lambda: M.fit_sgd(data, VIOLATION_NUMERIC, "violation_code", cat),
+    }
+    return _fitted(spark, folder, "violation_code", model, fitters[model])
+
+
 def high_ticket_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_logistic(_high_ticket_input(spark, folder), FE.HIGH_TICKET_FEATURES, "high_ticket_day").predictions
+    return _high_ticket_model(spark, folder, "logistic").predictions
 
 
 def high_ticket_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_boosted_classifier(_high_ticket_input(spark, folder), FE.HIGH_TICKET_FEATURES, "high_ticket_day").predictions
+    return _high_ticket_model(spark, folder, "boosted").predictions
 
 
 def high_ticket_sgd(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_sgd(_high_ticket_input(spark, folder), FE.HIGH_TICKET_FEATURES, "high_ticket_day").predictions
+    return _high_ticket_model(spark, folder, "sgd").predictions
 
 
 def high_ticket_boosted_regressor(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,26 +137,30 @@ def high_ticket_boosted_regressor(spark: SparkSession, folder: str) -> DataFrame
 
 
 def violation_code_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_logistic(
-        _violation_input(spark, folder), VIOLATION_NUMERIC, "violation_code", FE.VIOLATION_CATEGORICAL, multiclass=True
-    ).predictions
+    return _violation_model(spark, folder, "logistic").predictions
 
 
 def violation_code_boosted(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_boosted_classifier(
-        _violation_input(spark, folder), VIOLATION_NUMERIC, "violation_code", FE.VIOLATION_CATEGORICAL
-    ).predictions
+    return _violation_model(spark, folder, "boosted").predictions
 
 
 def violation_code_sgd(spark: SparkSession, folder: str) -> DataFrame:
-    return M.fit_sgd(_violation_input(spark, folder), VIOLATION_NUMERIC, "violation_code", FE.VIOLATION_CATEGORICAL).predictions
+    return _violation_model(spark, folder, "sgd").predictions
+
+
+def _comparison(spark, fitted_by_model) -> DataFrame:
+    rows = [
+        (name, float(M.score_accuracy(f.predictions)), float(f.fit_seconds), float(f.predict_seconds))
+        for name, f in fitted_by_model.items()
+    ]
+    return spark.createDataFrame(rows, "model string, accuracy double, fit_seconds double, predict_seconds double")
 
 
 def compare_high_ticket_models(spark: SparkSession, folder: str) -> DataFrame:
-    return M.compare_models(spark, _high_ticket_input(spark, folder), FE.HIGH_TICKET_FEATURES, "high_ticket_day")
+    """Test accuracy, fit and prediction wall time of the three high-ticket models."""
+    return _comparison(spark, {m: _high_ticket_model(spark, folder, m) for m in ("logistic", "boosted", "sgd")})
 
 
 def compare_violation_code_models(spark: SparkSession, folder: str) -> DataFrame:
-    return M.compare_models(
-        spark, _violation_input(spark, folder), VIOLATION_NUMERIC, "violation_code", FE.VIOLATION_CATEGORICAL, multiclass=True
-    )
+    """Test accuracy, fit and prediction wall time of the three violation-code models."""
+    return _comparison(spark, {m: _violation_model(spark, folder, m) for m in ("logistic", "boosted", "sgd")})
