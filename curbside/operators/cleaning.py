@@ -171,15 +171,36 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = 42, key=("summon
     return df.where(hash_unit(list(key), seed) < fraction)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = 42, key=None) -> DataFrame:
-    """Exactly min(n, rows) rows, the n with the smallest seeded key hash.
-
-    Runs as a per-partition top-n followed by one merge of at most n rows per
-    partition (`TakeOrderedAndProject`), which is the intended size of the result.
+def smallest_n(df: DataFrame, score, n: int, tiebreak=(), scale_step: float = 2.0) -> DataFrame:
+    """The `n` rows with the smallest numeric `score`, ties broken by `tiebreak`.
+
+    A plain sort-and-limit merges up to n rows from every partition in one
+    place. Instead, a score threshold is found from approximate quantiles (one
+    aggregate), rows above it are filtered out in every task, and only the
+    survivors, a little more than n, are sorted. If too few survive, the
+    threshold is raised and the filter repeated; the result is always exact.
     """
+    scored = df.withColumn("_score", score)
+    total = scored.count()
+    if total <= n:
+        return scored.drop("_score")
+    fraction = min(1.0, n / total)
+    while True:
+        q = min(1.0, fraction * 1.05 + 1e-6)
+        threshold = scored.approxQuantile("_score", [q], 0.001 * fraction)[0]
+        kept = scored.where(F.col("_score") <= threshold)
+        if q >= 1.0 or kept.count() >= n:
+            break
+        fraction *= scale_step
+    order = [F.col("_score").asc()] + [F.col(k).asc_nulls_last() for k in tiebreak]
+    return kept.orderBy(*order).limit(n).drop("_score")
+
+
+def sample_exact(df: DataFrame, n: int, seed: int = 42, key=None) -> DataFrame:
+    """Exactly min(n, rows) rows, the n with the smallest seeded key hash;
+    the same seed gives the same rows."""
     key = list(key or df.columns)
-    order = [hash_unit(key, seed)] + [F.col(k).asc_nulls_last() for k in key]
-    return df.orderBy(*order).limit(n)
+    return smallest_n(df, hash_unit(key, seed), n, tiebreak=key)
 
 
 def distinct_rows(df: DataFrame, cols=None) -> DataFrame:

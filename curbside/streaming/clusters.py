@@ -189,7 +189,10 @@ def label_recent_points(points: DataFrame, n: int = 100_000, eps: float = EPS) -
     centres = cores.join(labels, ["cell_i", "cell_j"]).select(
         "cell_i", "cell_j", F.col("center_lat").alias("c_lat"), F.col("center_lon").alias("c_lon"), F.col("label").alias("cluster")
     )
-    recent = points.orderBy(F.col("msg_time").desc(), F.col("summons_number").desc()).limit(n)
+    from curbside.operators.cleaning import smallest_n
+
+    latest_first = -F.unix_micros(F.col("msg_time").cast("timestamp")).cast("double")
+    recent = smallest_n(points, latest_first, n, tiebreak=["summons_number"])
     ci, cj = _cell(eps)
     offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in range(-2, 3) for b in range(-2, 3)])
     probes = recent.select("*", ci.alias("_pi"), cj.alias("_pj"), F.explode(offsets).alias("_o")).select(

@@ -134,3 +134,18 @@ def test_moments_and_zero_filled_months(spark):
     street = month["1-5"]
     assert (street["count"], street["sum"], street["min"], street["max"]) == (3, 2, 0, 1)
     assert abs(street["mean"] - 2 / 3) < 1e-12
+
+
+def test_smallest_n_is_exact(spark):
+    df = spark.range(20000).withColumn("v", (F.col("id") * 7919) % 10007)
+    got = [r["id"] for r in cleaning.smallest_n(df, F.col("v").cast("double"), 500, tiebreak=["id"]).collect()]
+    want = [r["id"] for r in df.orderBy("v", "id").limit(500).collect()]
+    assert sorted(got) == sorted(want) and len(got) == 500
+
+
+def test_sample_exact_size_and_repeatability(spark):
+    df = spark.range(5000).withColumn("k", F.col("id") % 1000)
+    a = {r["id"] for r in cleaning.sample_exact(df, 321, 42, key=["id"]).collect()}
+    b = {r["id"] for r in cleaning.sample_exact(df, 321, 42, key=["id"]).collect()}
+    assert len(a) == 321 and a == b
+    assert cleaning.sample_exact(df, 9000, 42, key=["id"]).count() == 5000
