@@ -118,3 +118,28 @@ def unregistered_flag(c) -> Column:
 
 def strip_leading_zeros(c) -> Column:
     return F.regexp_replace(_col(c), r"^0+", "")
+
+
+# Borough spelled in each form, in digit order 1..5.
+BOROUGH_FORMS = {
+    "digit": [1, 2, 3, 4, 5],
+    "code": ["NY", "BX", "K", "Q", "R"],
+    "name": ["Manhattan", "Bronx", "Brooklyn", "Queens", "Staten Island"],
+    "letter": ["M", "X", "K", "Q", "R"],
+    "slug": ["manhattan", "bronx", "brooklyn", "queens", "staten_island"],
+}
+
+
+def recode_borough(c, src: str, dst: str) -> Column:
+    """Convert a borough between forms: `digit`, `code`, `name`, `letter` or `slug`.
+
+    Names match case-insensitively with surrounding spaces ignored; digits may
+    be written as text such as `4.0`. Unknown values give null.
+    """
+    col = _col(c)
+    if src == "digit":
+        col = col.cast("string").try_cast("double").try_cast("int")
+    elif src == "name":
+        col = F.lower(F.trim(col))
+    keys = [k.lower() if src == "name" else k for k in BOROUGH_FORMS[src]]
+    return F.try_element_at(_map(dict(zip(keys, BOROUGH_FORMS[dst]))), col)

@@ -206,3 +206,18 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42, key=None) -> DataFrame:
 def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
     """Each distinct row once (nulls equal to nulls), or distinct values of `cols`."""
     return df.dropDuplicates(cols) if cols else df.distinct()
+
+
+def nullify_sentinels(df: DataFrame, sentinels: dict) -> DataFrame:
+    """Null out sentinel values per column, e.g. `{"meter_number": ["0", "-"]}`."""
+    return df.withColumns({c: C.nullify_values(F.col(c), values) for c, values in sentinels.items()})
+
+
+def union_tagged(frames: dict, tag_col: str) -> DataFrame:
+    """Stack tables (per borough, per year, ...) by column name, keeping
+    duplicates, with the dict key of each table in `tag_col`."""
+    out = None
+    for tag, frame in frames.items():
+        tagged = frame.withColumn(tag_col, F.lit(tag))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out

@@ -40,18 +40,42 @@ def read_parquet(spark: SparkSession, path: str, hive_partitioning: bool = True)
     return reader.parquet(path)
 
 
+def normalized_header(name: str) -> str:
+    """Header spelling used to bind columns: lower case, runs of spaces and
+    punctuation as one underscore (`Street Name` binds to `street_name`)."""
+    import re
+
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
 def read_typed_csv(spark: SparkSession, glob: str, schema: T.StructType | None = None, all_strings: bool = False):
     """CSV files with a header, columns bound by header name.
 
-    With a schema, each file's header decides which declared column a field
-    lands in, so files with reordered columns still read correctly; columns a
-    file lacks are null. `all_strings` reads every column as text.
+    Files are grouped by their header line first; each group is read with its
+    own header and its columns are matched to the declared schema by
+    normalised name, so files with reordered or differently spelled headers
+    still land in the right columns. Columns a file lacks are null; values
+    that do not fit the declared type are null. A `source_file` column names
+    each row's file.
     """
-    reader = spark.read.option("header", True).option("enforceSchema", False).option("mode", "PERMISSIVE")
-    if schema is not None and not all_strings:
-        reader = reader.schema(schema)
-    df = reader.csv(glob)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    groups = header_groups(spark, glob).collect()
+    parts = []
+    for g in groups:
+        df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(list(g["files"]))
+        df = df.select(*[F.col(f"`{c}`").alias(normalized_header(c)) for c in df.columns], F.col("_metadata.file_name").alias("source_file"))
+        if schema is not None:
+            cols = set(df.columns)
+            typed = [
+                (F.col(f.name) if all_strings else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+                if f.name in cols else F.lit(None).cast("string" if all_strings else f.dataType).alias(f.name)
+                for f in schema.fields
+            ]
+            df = df.select(*typed, "source_file")
+        parts.append(df)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def read_raw_ticket_csv(spark: SparkSession, glob: str) -> DataFrame:
@@ -135,3 +159,12 @@ def header_groups(spark: SparkSession, glob: str) -> DataFrame:
     return first.groupBy("header").agg(
         F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("file")).alias("files")
     )
+
+
+def csv_to_parquet(spark: SparkSession, glob: str, dst: str, target_file_mb: int = 100) -> str:
+    """Convert yearly raw ticket CSV files into the typed ticket table, written
+    as Snappy Parquet in files of about `target_file_mb`, partitioned by year."""
+    from curbside.operators.cleaning import convert_raw_tickets
+
+    converted = convert_raw_tickets(read_raw_ticket_csv(spark, glob))
+    return write_parquet(converted, dst, partition_by=["data_year"], target_file_mb=target_file_mb)

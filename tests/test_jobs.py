@@ -23,3 +23,23 @@ def test_publish_to_folder(spark, data_root, scratch):
     sink = publish_job(spark, f"{data_root}/sf0.001", f"{scratch}/messages")
     df = spark.read.parquet(sink)
     assert df.columns == ["key", "value"] and df.count() > 0
+
+
+def test_csv_round_trip(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from curbside.sources.tables import csv_to_parquet, read_table
+
+    raw = read_table(spark, f"{data_root}/sf0.001", "tickets_raw")
+    csv_dir = f"{scratch}/csv"
+    raw.drop("source_file").write.option("header", True).csv(csv_dir)
+    out = csv_to_parquet(spark, f"{csv_dir}/*.csv", f"{scratch}/converted")
+    back = spark.read.parquet(out)
+    assert back.count() == raw.count()
+    key = ["summons_number", "violation_code", "street_code1", "law_section"]
+    from curbside.plans import common
+
+    want = common.converted_tickets(spark, f"{data_root}/sf0.001").select(*key)
+    assert back.select(*key).exceptAll(want).count() == 0
+    want_nulls = common.converted_tickets(spark, f"{data_root}/sf0.001").where(F.col("issue_date").isNull()).count()
+    assert back.where(F.col("issue_date").isNull()).count() == want_nulls

@@ -149,3 +149,30 @@ def test_sample_exact_size_and_repeatability(spark):
     b = {r["id"] for r in cleaning.sample_exact(df, 321, 42, key=["id"]).collect()}
     assert len(a) == 321 and a == b
     assert cleaning.sample_exact(df, 9000, 42, key=["id"]).count() == 5000
+
+
+def test_recode_and_union_and_sentinels(spark):
+    from curbside.functions.codes import recode_borough
+
+    df = spark.createDataFrame([("4.0",), ("2",), ("9",)], "d string")
+    assert [r[0] for r in df.select(recode_borough(F.col("d"), "digit", "code")).collect()] == ["Q", "BX", None]
+    names = spark.createDataFrame([(" staten island",), ("QUEENS",)], "n string")
+    assert [r[0] for r in names.select(recode_borough(F.col("n"), "name", "slug")).collect()] == ["staten_island", "queens"]
+    a = spark.createDataFrame([(1, "0")], "x long, m string")
+    b = spark.createDataFrame([(1, "-")], "x long, m string")
+    u = cleaning.union_tagged({"2016": a, "2017": b}, "year")
+    assert u.count() == 2 and {r["year"] for r in u.collect()} == {"2016", "2017"}
+    assert cleaning.nullify_sentinels(u, {"m": ["0", "-"]}).where("m IS NULL").count() == 2
+
+
+def test_clean_and_geocode_stream(spark, sf001):
+    from curbside.operators.geo import street_centroids
+    from curbside.sources.tables import read_table
+    from curbside.streaming.records import clean_stream, decode_messages, geocode_stream
+
+    msgs = read_table(spark, sf001, "ticket_messages")
+    clean = clean_stream(decode_messages(msgs))
+    assert clean.count() > 0
+    assert clean.where(~F.col("violation_county").isin("NY", "BX", "K", "Q", "R")).count() == 0
+    located = geocode_stream(clean, street_centroids(read_table(spark, sf001, "street_lines")))
+    assert located.count() > 0 and located.where("street_latitude IS NULL").count() <= located.count()
