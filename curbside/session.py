@@ -24,6 +24,10 @@ def build_session(master: str | None = None, app_name: str = "curbside", shuffle
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Generated methods above the JVM's 8,000-byte JIT limit run
+        # interpreted; the wide cleaning projection is 2-3 times faster when
+        # such stages fall back to per-expression code instead.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
