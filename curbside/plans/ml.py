@@ -79,7 +79,7 @@ def _violation_input(spark, folder):
 VIOLATION_NUMERIC = [c for c in FE.VIOLATION_FEATURES if c not in FE.VIOLATION_CATEGORICAL]
 
 
-MODEL_VERSION = "1"
+MODEL_VERSION = "2"
 
 
 def _fitted(spark: SparkSession, folder: str, task: str, model: str, fit) -> M.Fitted:
