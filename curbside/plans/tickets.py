@@ -252,3 +252,49 @@ def approx_distinct_plates_per_precinct(spark: SparkSession, folder: str) -> Dat
 def approx_daily_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     daily = A.daily_ticket_counts(common.cleaned_tickets(spark, folder)).where(F.col("borough").isNotNull())
     return A.approx_quartiles(daily, "borough", "n")
+
+
+def _raw_columns_sql_union(select_for_column, columns) -> str:
+    return "\nUNION ALL\n".join(select_for_column(c) for c in columns)
+
+
+_RAW_PROFILE_COLUMNS = [c for c in RAW_SAMPLE_COLUMNS if c != "source_file"]
+
+MAX_STRING_LENGTHS_SQL = _raw_columns_sql_union(
+    lambda c: f"SELECT source_file, '{c}' AS column_name, CAST(max(length(CAST({c} AS VARCHAR))) AS INTEGER) AS max_length "
+    "FROM tickets_raw GROUP BY source_file",
+    _RAW_PROFILE_COLUMNS,
+)
+
+NON_NULL_COUNTS_SQL = WITH_CONVERTED + _raw_columns_sql_union(
+    lambda c: f"SELECT '{c}' AS column_name, count({c}) AS non_null FROM converted WHERE street_code1 <> 0",
+    cleaning.CONVERTED_COLUMNS,
+)
+
+
+def _parse_loss_sql() -> str:
+    from curbside.plans.sql_parts import bigint_or_zero, clock_text, combine, compact_date, mixed_date, plate
+
+    day = f"CAST({mixed_date('issue_date')} AS DATE)"
+    parsed = {
+        "violation_time": clock_text("violation_time"),
+        "time_first_observed": clock_text("time_first_observed"),
+        "vehicle_expiration_date": compact_date("vehicle_expiration_date"),
+        "date_first_observed": combine(compact_date("date_first_observed"), "time_first_observed"),
+        "issue_date": combine(day, "violation_time"),
+        "from_hours_in_effect": clock_text("from_hours_in_effect"),
+        "to_hours_in_effect": clock_text("to_hours_in_effect"),
+        "vehicle_year": f"(CASE WHEN {bigint_or_zero('vehicle_year')} <> 0 AND {bigint_or_zero('vehicle_year')} <= 2024 "
+        f"THEN {bigint_or_zero('vehicle_year')} END)",
+        "plate_id": plate("plate_id"),
+    }
+    return _raw_columns_sql_union(
+        lambda c: f"SELECT '{c}' AS column_name, 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS pct_before, "
+        f"100.0 * count(*) FILTER (WHERE {parsed[c]} IS NULL) / count(*) AS pct_after, "
+        f"100.0 * count(*) FILTER (WHERE {parsed[c]} IS NULL) / count(*) - 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) "
+        "AS pct_lost FROM tickets_raw",
+        list(parsed),
+    )
+
+
+PARSE_LOSS_REPORT_SQL = _parse_loss_sql()
