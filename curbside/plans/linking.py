@@ -330,3 +330,45 @@ def join_match_rates(spark: SparkSession, folder: str) -> DataFrame:
         out = out.unionByName(r)
     rate = F.when(F.col("rows_before") > 0, F.col("matched_before") / F.col("rows_before"))
     return out.withColumn("rate", rate)
+
+
+def _street_centroids_sql() -> str:
+    import math
+
+    from curbside.functions import geo
+
+    e2, n, big_f, rho0 = geo.projection_constants()
+    e4, e6, e8 = e2**2, e2**3, e2**4
+    c2 = e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360
+    c4 = 7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520
+    c6 = 7 * e6 / 120 + 81 * e8 / 1120
+    c8 = 4279 * e8 / 161280
+    return f"""
+WITH v AS (SELECT street_code, geometry, unnest(generate_series(1, len(geometry) - 1)) AS i
+           FROM street_lines WHERE len(geometry) >= 2),
+s AS (SELECT street_code, geometry[i] AS a, geometry[i + 1] AS b FROM v),
+c AS (SELECT DISTINCT street_code,
+        CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.x ELSE b.x END AS x1,
+        CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN a.y ELSE b.y END AS y1,
+        CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.x ELSE a.x END AS x2,
+        CASE WHEN a.x < b.x OR (a.x = b.x AND a.y <= b.y) THEN b.y ELSE a.y END AS y2 FROM s),
+l AS (SELECT *, sqrt(pow(x2 - x1, 2) + pow(y2 - y1, 2)) AS len FROM c),
+agg AS (SELECT street_code, sum(len) AS tl, sum(len * (x1 + x2) / 2) AS sx, sum(len * (y1 + y2) / 2) AS sy
+        FROM l GROUP BY street_code),
+names AS (SELECT street_code, array_to_string(list_sort(list_distinct(list(street))), ', ') AS street
+          FROM street_lines GROUP BY street_code),
+xy AS (SELECT names.street_code AS code, names.street,
+              CASE WHEN tl > 0 THEN sx / tl END AS x, CASE WHEN tl > 0 THEN sy / tl END AS y
+       FROM names LEFT JOIN agg USING (street_code)),
+p AS (SELECT *, x * {geo.US_FOOT_M!r} - {geo.FALSE_EASTING_M!r} AS xs, {rho0!r} - (y * {geo.US_FOOT_M!r} - {geo.FALSE_NORTHING_M!r}) AS dy
+      FROM xy),
+q AS (SELECT *, atan2(xs, dy) AS theta,
+             {math.pi / 2!r} - 2 * atan(pow(sqrt(xs * xs + dy * dy) / {geo.SEMI_MAJOR_M * big_f!r}, {1 / n!r})) AS chi FROM p)
+SELECT TRY_CAST(substr(code, 1, 1) AS INTEGER) AS borough, TRY_CAST(substr(code, 2) AS BIGINT) AS street_code, street, x, y,
+       degrees(theta / {n!r}) + {geo.ORIGIN_LONGITUDE!r} AS longitude,
+       degrees(chi + {c2!r} * sin(2 * chi) + {c4!r} * sin(4 * chi) + {c6!r} * sin(6 * chi) + {c8!r} * sin(8 * chi)) AS latitude
+FROM q
+"""
+
+
+STREET_CENTROIDS_SQL = _street_centroids_sql()
