@@ -164,3 +164,46 @@ def compare_high_ticket_models(spark: SparkSession, folder: str) -> DataFrame:
 def compare_violation_code_models(spark: SparkSession, folder: str) -> DataFrame:
     """Test accuracy, fit and prediction wall time of the three violation-code models."""
     return _comparison(spark, {m: _violation_model(spark, folder, m) for m in ("logistic", "boosted", "sgd")})
+
+
+def _high_ticket_features_sql() -> str:
+    from curbside.plans.linking import _WEATHER_CTE, PREPARE_PERMITTED_EVENTS_SQL
+
+    dummies = ", ".join(f"CASE WHEN lab.borough = '{b}' THEN 1 ELSE 0 END AS borough_{b}" for b in FE.BOROUGH_DUMMIES)
+    return f"""
+WITH {CONVERTED_CTE}, {CLEANED_ALL_CTE}, {CLEANED_CTE}, {_WEATHER_CTE}, ev AS ({PREPARE_PERMITTED_EVENTS_SQL}),
+d AS (SELECT violation_county AS borough, issue_day, count(*) AS n FROM cleaned WHERE violation_county IS NOT NULL GROUP BY ALL),
+lab AS (SELECT *, n > (SELECT median(n) FROM d) AS high FROM d),
+ec AS (SELECT CASE borough WHEN 1 THEN 'NY' WHEN 2 THEN 'BX' WHEN 3 THEN 'K' WHEN 4 THEN 'Q' WHEN 5 THEN 'R' END AS borough,
+              event_date, count(*) AS event_count FROM ev GROUP BY ALL),
+rain AS (SELECT borough, date, bool_or(COALESCE(prcp > 0, false)) AS is_rainy FROM w GROUP BY ALL)
+SELECT lab.borough, lab.issue_day, CAST(isodow(lab.issue_day) - 1 AS INTEGER) AS day_of_week,
+       CAST(month(lab.issue_day) AS INTEGER) AS month, CAST(COALESCE(ec.event_count, 0) AS INTEGER) AS event_count,
+       CAST(COALESCE(CAST(rain.is_rainy AS INTEGER), 0) AS INTEGER) AS is_rainy, {dummies},
+       CAST(lab.high AS INTEGER) AS high_ticket_day
+FROM lab LEFT JOIN ec ON lab.borough = ec.borough AND lab.issue_day = ec.event_date
+LEFT JOIN rain ON lab.borough = rain.borough AND lab.issue_day = rain.date
+"""
+
+
+HIGH_TICKET_FEATURES_SQL = _high_ticket_features_sql()
+
+
+def _violation_code_features_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN substr(days_parking_in_effect, {i + 1}, 1) = 'Y' THEN 1 ELSE 0 END AS parking_{d}"
+        for i, d in enumerate(FE.DAY_NAMES)
+    )
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in FE.VIOLATION_FEATURES + ["violation_code"])
+    return f"""
+WITH {CONVERTED_CTE}, {CLEANED_ALL_CTE}, {CLEANED_CTE},
+f AS (SELECT summons_number, violation_county, street_code, vehicle_year, plate_type,
+             CAST(unregistered_vehicle AS INTEGER) AS unregistered, feet_from_curb,
+             CAST(isodow(issue_date) - 1 AS INTEGER) AS weekday, CAST(COALESCE(hour(issue_date), 12) AS INTEGER) AS hour,
+             CAST(COALESCE(vehicle_expiration_date < issue_day, false) AS INTEGER) AS expired, {flags}, violation_code
+      FROM cleaned)
+SELECT * FROM f WHERE {not_null}
+"""
+
+
+VIOLATION_CODE_FEATURES_SQL = _violation_code_features_sql()

@@ -184,3 +184,10 @@ WHERE r.summons_number IS NULL OR r.street_code IS NULL OR NOT COALESCE(
   AND TRY_CAST(substr(r.issue_date, 1, 4) AS INTEGER) BETWEEN 1678 AND 2261
   AND try_strptime(r.issue_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
 """
+
+STREAM_MESSAGE_DROP_COUNTS_SQL = f"""WITH {_VALID_CTE}
+SELECT (SELECT count(*) FROM ticket_messages) AS messages,
+       (SELECT count(*) FROM ticket_messages) - (SELECT count(*) FROM v) AS invalid,
+       (SELECT count(*) FROM w WHERE issue_ts < prev_max - INTERVAL 1 DAY) AS late,
+       (SELECT count(*) FROM v) - (SELECT count(*) FROM w WHERE issue_ts < prev_max - INTERVAL 1 DAY)
+         - (SELECT count(*) FROM k) AS duplicate"""
