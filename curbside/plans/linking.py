@@ -372,3 +372,44 @@ FROM q
 
 
 STREET_CENTROIDS_SQL = _street_centroids_sql()
+
+
+def _join_match_rates_sql() -> str:
+    from curbside.plans.sql_parts import CLEANED_ALL_CTE, CLEANED_CTE, CONVERTED_CTE
+
+    attraction = _attraction_sql().split("SELECT a3.tourist_spot")[0].strip()
+    attraction_ctes = attraction[len("WITH "):].split(",\nf AS", 1)[1]
+    park_loc = street_rules("lower(location)", S.PARK_EVENT_RULES)
+
+    def report(step, rows, matches):
+        return (
+            f"SELECT '{step}' AS step, count(*) AS rows_before, CAST(COALESCE(sum(m), 0) AS BIGINT) AS rows_after, "
+            f"count(*) FILTER (WHERE m > 0) AS matched_before FROM (SELECT ({matches}) AS m FROM {rows})"
+        )
+
+    return f"""
+WITH {DICTIONARY_CTE}, {_ACTIVE_BIZ_CTE}, {_PERMITTED_CTE.strip()},
+f AS{attraction_ctes},
+s AS (SELECT {_SCHOOL_BOROUGH} AS borough, {token_sort(_SCHOOL_STREET)} AS k
+      FROM schools WHERE primary_address_line_1 IS NOT NULL),
+pk AS (SELECT {_BOROUGH_NAME.format(c='borough')} AS borough, {park_loc} AS loc
+       FROM park_events WHERE date_and_time IS NOT NULL AND borough IS NOT NULL AND location IS NOT NULL),
+{CONVERTED_CTE}, {CLEANED_ALL_CTE}, {CLEANED_CTE}, {_WEATHER_CTE},
+r AS (
+{report('link_businesses', 'biz b', "SELECT count(*) FROM dict d WHERE d.street_name = b.normalised_name AND CAST(d.borough AS VARCHAR) = b.borough_code")}
+UNION ALL
+{report('link_schools', 's', "SELECT count(*) FROM d WHERE d.borough = s.borough AND " + fuzzy_match('s.k', 'd.k'))}
+UNION ALL
+{report('link_attractions', 'a2 WHERE borough IS NOT NULL', "SELECT count(*) FROM d WHERE d.borough = a2.borough AND " + fuzzy_match(token_sort(street_rules("lower(trim(regexp_replace(regexp_replace(a2.street, '^\\s*\\d*', ''), '\\s+', ' ', 'g')))", S.ATTRACTION_RULES)), 'd.k'))}
+UNION ALL
+{report('prepare_park_events', 'pk WHERE borough IS NOT NULL', "SELECT count(*) FROM dict d WHERE d.street_name = pk.loc AND d.borough = pk.borough")}
+UNION ALL
+{report('prepare_permitted_events', 'e WHERE borough IS NOT NULL', "SELECT count(*) FROM dict d WHERE d.street_name = e.location AND d.borough = e.borough")}
+UNION ALL
+{report('enrich_weather', 'cleaned c', "SELECT count(*) FROM w WHERE w.borough = c.violation_county AND w.date = c.issue_day AND w.hour = COALESCE(hour(c.issue_date), 12)")}
+)
+SELECT *, CASE WHEN rows_before > 0 THEN matched_before / rows_before END AS rate FROM r
+"""
+
+
+JOIN_MATCH_RATES_SQL = _join_match_rates_sql()
