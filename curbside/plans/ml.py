@@ -30,8 +30,12 @@ _FEATURE_LAYOUT = {
 }
 
 
+# Raise when the feature computation changes, so stored tables are rebuilt.
+FEATURE_VERSION = "1"
+
+
 def _store(spark: SparkSession, folder: str, name: str) -> str:
-    spec = folder.rstrip("/") + "|" + ",".join(_FEATURE_LAYOUT[name])
+    spec = folder.rstrip("/") + "|" + FEATURE_VERSION + "|" + ",".join(_FEATURE_LAYOUT[name])
     tag = hashlib.sha1(spec.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/features/{name}-{tag}"
 
@@ -79,6 +83,7 @@ def _violation_input(spark, folder):
 VIOLATION_NUMERIC = [c for c in FE.VIOLATION_FEATURES if c not in FE.VIOLATION_CATEGORICAL]
 
 
+# Raise when a model or its split changes, so stored results are refitted.
 MODEL_VERSION = "2"
 
 
