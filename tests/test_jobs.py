@@ -43,3 +43,17 @@ def test_csv_round_trip(spark, data_root, scratch):
     assert back.select(*key).exceptAll(want).count() == 0
     want_nulls = common.converted_tickets(spark, f"{data_root}/sf0.001").where(F.col("issue_date").isNull()).count()
     assert back.where(F.col("issue_date").isNull()).count() == want_nulls
+
+
+def test_csv_headers_bound_by_name(spark, scratch):
+    from curbside.sources.tables import header_groups, read_raw_ticket_csv
+
+    a = spark.createDataFrame([(1, "NY", "20170101")], "summons_number long, registration_state string, vehicle_expiration_date string")
+    b = spark.createDataFrame([("20180202", "NJ", 2)], "`Vehicle Expiration Date` string, `Registration State` string, `Summons Number` long")
+    a.coalesce(1).write.option("header", True).csv(f"{scratch}/y2017")
+    b.coalesce(1).write.option("header", True).csv(f"{scratch}/y2018")
+    glob = f"{scratch}/y*/*.csv"
+    assert header_groups(spark, glob).count() == 2
+    rows = {r["summons_number"]: r for r in read_raw_ticket_csv(spark, glob).collect()}
+    assert rows[1]["registration_state"] == "NY" and rows[2]["registration_state"] == "NJ"
+    assert rows[2]["vehicle_expiration_date"] == "20180202" and rows[2]["plate_id"] is None
