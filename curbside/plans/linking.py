@@ -75,21 +75,30 @@ def link_attractions(spark: SparkSession, folder: str) -> DataFrame:
     return common.linked_attractions(spark, folder)
 
 
-def _attraction_sql() -> str:
+def _attraction_ctes() -> str:
+    """CTEs `f` (one fix per spot), `a0`..`a3` (corrected, cut, split and keyed
+    attractions) and `d` (keyed dictionary); they follow the dictionary CTE."""
     places = [("Manhattan", 1), ("New York", 1), ("Brooklyn", 3), ("Bronx", 2), ("Queens", 4), ("Staten Island", 5)]
     cut = "regexp_replace(address, '\\d{5}.*$', '')"
     borough = "CASE " + " ".join(f"WHEN contains(cut, '{p}') THEN {d}" for p, d in places) + " END"
     street = "CASE " + " ".join(f"WHEN contains(cut, '{p}') THEN split_part(cut, '{p}', 1)" for p, _ in places) + " END"
-    stripped = "trim(regexp_replace(regexp_replace(street, '^\\s*\\d*', ''), '\\s+', ' ', 'g'))"
-    norm = street_rules(f"lower({stripped})", S.ATTRACTION_RULES)
-    return f"""
-WITH {DICTIONARY_CTE},
-f AS (SELECT tourist_spot, max(address) AS fix FROM attraction_fixes GROUP BY tourist_spot),
+    return f"""f AS (SELECT tourist_spot, max(address) AS fix FROM attraction_fixes GROUP BY tourist_spot),
 a0 AS (SELECT a.tourist_spot, COALESCE(f.fix, a.address) AS address FROM attractions a LEFT JOIN f USING (tourist_spot)),
 a1 AS (SELECT tourist_spot, {cut} AS cut FROM a0),
 a2 AS (SELECT tourist_spot, {borough} AS borough, regexp_replace({street}, '[,\\s]+$', '') AS street FROM a1),
-a3 AS (SELECT tourist_spot, borough, {token_sort(norm)} AS k FROM a2 WHERE borough IS NOT NULL),
-d AS (SELECT *, {token_sort('street_name')} AS k FROM dict)
+a3 AS (SELECT tourist_spot, borough, {token_sort(_attraction_street("street"))} AS k FROM a2 WHERE borough IS NOT NULL),
+d AS (SELECT *, {token_sort('street_name')} AS k FROM dict)"""
+
+
+def _attraction_street(col: str) -> str:
+    stripped = f"trim(regexp_replace(regexp_replace({col}, '^\\s*\\d*', ''), '\\s+', ' ', 'g'))"
+    return street_rules(f"lower({stripped})", S.ATTRACTION_RULES)
+
+
+def _attraction_sql() -> str:
+    return f"""
+WITH {DICTIONARY_CTE},
+{_attraction_ctes()}
 SELECT a3.tourist_spot, d.borough, d.street_code, d.street_name
 FROM a3 JOIN d ON a3.borough = d.borough AND {fuzzy_match('a3.k', 'd.k')}
 """
@@ -377,8 +386,6 @@ STREET_CENTROIDS_SQL = _street_centroids_sql()
 def _join_match_rates_sql() -> str:
     from curbside.plans.sql_parts import CLEANED_ALL_CTE, CLEANED_CTE, CONVERTED_CTE
 
-    attraction = _attraction_sql().split("SELECT a3.tourist_spot")[0].strip()
-    attraction_ctes = attraction[len("WITH "):].split(",\nf AS", 1)[1]
     park_loc = street_rules("lower(location)", S.PARK_EVENT_RULES)
 
     def report(step, rows, matches):
@@ -389,7 +396,7 @@ def _join_match_rates_sql() -> str:
 
     return f"""
 WITH {DICTIONARY_CTE}, {_ACTIVE_BIZ_CTE}, {_PERMITTED_CTE.strip()},
-f AS{attraction_ctes},
+{_attraction_ctes()},
 s AS (SELECT {_SCHOOL_BOROUGH} AS borough, {token_sort(_SCHOOL_STREET)} AS k
       FROM schools WHERE primary_address_line_1 IS NOT NULL),
 pk AS (SELECT {_BOROUGH_NAME.format(c='borough')} AS borough, {park_loc} AS loc
@@ -400,7 +407,7 @@ r AS (
 UNION ALL
 {report('link_schools', 's', "SELECT count(*) FROM d WHERE d.borough = s.borough AND " + fuzzy_match('s.k', 'd.k'))}
 UNION ALL
-{report('link_attractions', 'a2 WHERE borough IS NOT NULL', "SELECT count(*) FROM d WHERE d.borough = a2.borough AND " + fuzzy_match(token_sort(street_rules("lower(trim(regexp_replace(regexp_replace(a2.street, '^\\s*\\d*', ''), '\\s+', ' ', 'g')))", S.ATTRACTION_RULES)), 'd.k'))}
+{report('link_attractions', 'a2 WHERE borough IS NOT NULL', "SELECT count(*) FROM d WHERE d.borough = a2.borough AND " + fuzzy_match(token_sort(_attraction_street("a2.street")), 'd.k'))}
 UNION ALL
 {report('prepare_park_events', 'pk WHERE borough IS NOT NULL', "SELECT count(*) FROM dict d WHERE d.street_name = pk.loc AND d.borough = pk.borough")}
 UNION ALL
