@@ -7,7 +7,6 @@ candidates, and a Viterbi pass with a penalty for each switch labels spans.
 from __future__ import annotations
 
 import re
-import zlib
 from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
@@ -33,7 +32,8 @@ SCRIPTS = [
 ]
 SCRIPT_STARTS = [start for start, _ in SCRIPTS]
 #: Counters for n-grams of each language.
-SLOTS = 1 << 15
+SLOT_BITS = 16
+SLOTS = 1 << SLOT_BITS
 #: A language uses a script that holds at least this share of its letters.
 SCRIPT_SHARE = 0.01
 #: One word says no more than this, in nats, for one language over another.
@@ -46,11 +46,26 @@ def script(word: str) -> str:
     return SCRIPTS[bisect_right(SCRIPT_STARTS, ord(word[0])) - 1][1]
 
 
-def slots(word: str) -> list[int]:
-    """Hashed n-grams of one to four characters, and the whole word; its ends count as characters."""
-    marked = f"<{word}>"
-    grams = {marked[i : i + n] for n in range(1, 5) for i in range(len(marked) - n + 1)} | {marked}
-    return [zlib.crc32(g.encode()) % SLOTS for g in grams]
+def slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-grams of one to four characters and whole words: (slot, word number), by word.
+
+    Each word is read between two marks, so its ends count as characters.
+    """
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    codes = np.frombuffer("".join([f"<{w}>" for w in words]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), sizes)
+    within = (np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.uint64)
+    whole = np.bincount(word, (codes * (within + 1) * 7919 % 1_000_003).astype(float), len(words)).astype(np.uint64)
+    hashes, owners, rolling = [whole], [np.arange(len(words))], np.zeros(len(codes), np.uint64)
+    for n in range(1, 5):
+        inside = word[: len(word) - n + 1] == word[n - 1 :]
+        rolling = rolling[: len(codes) - n + 1] * 1_000_003 + codes[n - 1 :] + n
+        hashes.append(rolling[inside])
+        owners.append(word[: len(word) - n + 1][inside])
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    mixed = np.concatenate(hashes) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)[order], owner[order]
 
 
 @dataclass
@@ -61,33 +76,30 @@ class LanguageModel:
     weights: np.ndarray
     scripts: list[set[str]]
     known: dict[str, int] = field(default_factory=dict)
-    scores: list[np.ndarray] = field(default_factory=list)
+    scores: np.ndarray | None = None
 
-    def __getstate__(self):
-        return {"languages": self.languages, "weights": self.weights, "scripts": self.scripts, "known": {}, "scores": []}
-
-    def _score(self, word: str) -> np.ndarray:
+    def _score(self, words: list[str]) -> np.ndarray:
         """Log-odds of each language against the best one, from 0 down to -WORD_LIMIT."""
-        if len(word) > 40:  # no natural word: its ends say as much as its middle
-            word = word[:20] + word[-20:]
-        grams = self.weights[slots(word)]
-        score = grams.sum(0) / np.sqrt(len(grams))
-        written = script(word)
-        fits = np.array([written in s for s in self.scripts])
-        if fits.any():
-            score[~fits] = -np.inf
-        return np.maximum(score - score.max(), -WORD_LIMIT)
+        # Longer runs of letters are no natural words; their ends say enough.
+        slot, owner = slots([w if len(w) <= 40 else w[:20] + w[-20:] for w in words])
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        score = np.add.reduceat(self.weights[slot], first) / np.sqrt(np.bincount(owner))[:, None]
+        fits = {name: np.array([name in s for s in self.scripts]) for _, name in SCRIPTS}
+        candidates = np.array([fits[script(w)] for w in words])
+        score[~candidates & candidates.any(1, keepdims=True)] = -np.inf
+        return np.maximum(score - score.max(1, keepdims=True), -WORD_LIMIT).astype(np.float32)
 
     def words(self, found: list[str]) -> np.ndarray:
         """Scores (word, language); each distinct word is scored once."""
-        known = self.known
-        if len(known) > 500_000:
-            known.clear()
-            self.scores.clear()
-        for word in set(found).difference(known):
-            known[word] = len(self.scores)
-            self.scores.append(self._score(word))
-        return np.array(self.scores)[[known[w] for w in found]] if len(found) < 50 else np.array([self.scores[known[w]] for w in found])
+        if len(self.known) > 1_000_000:
+            self.known, self.scores = {}, None
+        if new := list(set(found).difference(self.known)):
+            self.known |= zip(new, range(len(self.known), len(self.known) + len(new)))
+            fresh = self._score(new)
+            self.scores = fresh if self.scores is None else np.concatenate([self.scores, fresh])
+        if not found:
+            return np.empty((0, len(self.languages)))
+        return self.scores[np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))]
 
     def path(self, scores: np.ndarray) -> np.ndarray:
         """The best language of each word, where each switch costs SWITCH.
@@ -100,46 +112,43 @@ class LanguageModel:
         lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
         if (gains - lowest).max() <= SWITCH:
             return np.full(len(scores), best)
-        total, back = scores[0].copy(), np.empty(scores.shape, np.int32)
-        own = np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(total.argmax())
-            switched = total[top] - SWITCH > total
-            back[i] = np.where(switched, top, own)
-            total = np.where(switched, total[top] - SWITCH, total) + scores[i]
-        path = np.empty(len(scores), np.int64)
-        path[-1] = total.argmax()
-        for i in range(len(scores) - 1, 0, -1):
-            path[i - 1] = back[i, path[i]]
-        return path
-
-    def identify(self, text: str | None) -> tuple[str, float, list[dict]]:
-        """The language of most letters, a score from 0 to 1, and labelled spans in code points."""
-        text = text or ""
+        total, back = scores[0].tolist(), []
+        languages = range(len(total))
+        for row in scores[1:].tolist():
+            switched = max(total) - SWITCH
+            top = total.index(switched + SWITCH) if min(total) < switched else 0
+            back.append([top if t < switched else k for k, t in zip(languages, total)])
+            total = [(t if t > switched else switched) + r for t, r in zip(total, row)]
+        path = [total.index(max(total))]
+        for row in reversed(back):
+            path.append(row[path[-1]])
+        return np.array(path[::-1])
+
+    def identify(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
+        """For each text the language of most letters, a score from 0 to 1, and labelled spans in code points."""
         # Lower case may change a text's length, so words are found before.
-        matches = WORD.findall(text)
-        if not matches:
-            return UNKNOWN, 0.0, []
-        scores = self.words([w.lower() for w in matches])
+        found = [WORD.findall(t or "") for t in texts]
+        scores = self.words([w.lower() for words in found for w in words])
+        out, at = [], 0
+        for text, words in zip(texts, found):
+            out.append(self._label(text, words, scores[at : at + len(words)].astype(float)) if words else (UNKNOWN, 0.0, []))
+            at += len(words)
+        return out
+
+    def _label(self, text: str, words: list[str], scores: np.ndarray) -> tuple[str, float, list[dict]]:
         path = self.path(scores)
-        sizes = np.fromiter(map(len, matches), np.int64, len(matches))
-        letters = np.bincount(path, sizes, len(self.languages))
+        letters = np.bincount(path, np.fromiter(map(len, words), np.int64, len(words)), len(self.languages))
         main = int(letters.argmax())
-        mine = path == main
-        odds = np.exp(scores[mine])
-        certain = float((odds[:, main] / odds.sum(1)).mean())
-        # Many weak words agree on a language more surely than one does.
-        total = scores[mine].sum(0)
-        total = np.exp(np.maximum(total - total[main], -700).clip(max=700))
-        sure = max(certain, 1 / float(total.sum()))
+        # How far the words of the main language, taken together, prefer it to the others.
+        total = scores[path == main].sum(0)
+        sure = 1 / float(np.exp(np.minimum(total - total[main], 700)).sum())
         changes = np.flatnonzero(np.diff(path)) + 1
-        if len(changes):
-            places = [m.span() for m in WORD.finditer(text)]
+        places = [m.span() for m in WORD.finditer(text)] if len(changes) else None
+        if places:
             first, last = [0, *changes.tolist()], [*(changes - 1).tolist(), len(path) - 1]
             spans = [{"start": places[a][0], "end": places[b][1], "lang": self.languages[path[a]]} for a, b in zip(first, last)]
         else:
-            end = len(text) - WORD.search(text[::-1]).start()
-            spans = [{"start": WORD.search(text).start(), "end": end, "lang": self.languages[main]}]
+            spans = [{"start": text.index(words[0]), "end": text.rindex(words[-1]) + len(words[-1]), "lang": self.languages[main]}]
         return self.languages[main], sure * float(letters[main] / letters.sum()), spans
 
 
@@ -159,17 +168,20 @@ def learn_languages(labelled: DataFrame, per_language: int = 4000) -> LanguageMo
     chosen = labelled.where(F.pmod(row_hash(labelled), F.lit(million)) < shares[F.col("lang")])
 
     def count(batches):
-        grams, written = Counter(), Counter()
+        grams, written = {}, Counter()
         for batch in batches:
             words: dict[str, Counter] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 words.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
             for lang, found in words.items():
+                if not found:
+                    continue
                 for word, n in found.items():
                     written[lang, script(word)] += n * len(word)
-                    for slot in slots(word):
-                        grams[lang, slot] += n
-        rows = [(lang, slot, None, n) for (lang, slot), n in grams.items()] + [(lang, None, s, n) for (lang, s), n in written.items()]
+                slot, owner = slots(list(found))
+                times = np.array(list(found.values()))[owner]
+                grams[lang] = grams.get(lang, 0) + np.bincount(slot, times, SLOTS)
+        rows = [(lang, slot, None, int(n[slot])) for lang, n in grams.items() for slot in np.flatnonzero(n).tolist()] + [(lang, None, s, n) for (lang, s), n in written.items()]
         if rows:
             lang, slot, name, n = zip(*rows)
             yield pa.RecordBatch.from_arrays(
@@ -200,11 +212,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     arrow_span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
 
     def run(batches):
-        for batch in batches:
-            found = [model.identify(t) if model else (UNKNOWN, 0.0, []) for t in batch.column("text").to_pylist()]
-            lang, score, spans = zip(*found) if found else ((), (), ())
+        for part in (b.slice(start, 1000) for b in batches for start in range(0, b.num_rows, 1000)):
+            found = model.identify(part.column("text").to_pylist()) if model else [(UNKNOWN, 0.0, [])] * part.num_rows
+            lang, score, spans = zip(*found)
             yield (
-                batch.append_column("lang_pred", pa.array(lang, pa.string()))
+                part.append_column("lang_pred", pa.array(lang, pa.string()))
                 .append_column("score", pa.array(score, pa.float64()))
                 .append_column("spans", pa.array(spans, arrow_span))
             )

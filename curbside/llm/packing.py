@@ -118,7 +118,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
 
     def cut(batches):
         mixture = Mixture(totals)
-        for batch in batches:
+        for batch in (b.slice(start, 1000) for b in batches for start in range(0, b.num_rows, 1000)):
             columns = [batch.column(c).to_pylist() for c in ("id", "source", "first", "ids")]
             out = [[] for _ in range(7)]
             for doc, source, first, ids in zip(*columns):

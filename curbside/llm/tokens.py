@@ -20,16 +20,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from curbside.llm.common import read_table
 
 #: Texts are handled together up to this many bytes; a longer text stands alone.
-GROUP_BYTES = 4 << 20
-#: Tokens of at most this many bytes of chunks stay in memory for later documents.
-CACHE_BYTES = 48 << 20
+GROUP_BYTES = 2 << 20
+#: Memory for chunks and their tokens that later documents may share.
+CACHE_BYTES = 32 << 20
+#: What a chunk takes besides its text and tokens.
+ENTRY_BYTES = 250
+#: How the byte-level tokenizer splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A cut about every 1,024 bytes.
 CUT_MASK = np.uint64(1023)
 
@@ -45,36 +51,53 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+@lru_cache(maxsize=1)
+def token_table(definition: str) -> tuple[dict[bytes, int], dict[str, int], list[bytes]]:
+    """Ranks of the ordinary tokens, ids of the special ones, and the bytes of each id."""
+    parsed, symbols = json.loads(definition), byte_symbols()
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    ranks = {bytes(symbols[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
+    table = [b""] * (max([*ranks.values(), *special.values()]) + 1)
+    for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
+        table[i] = token
+    return ranks, special, table
+
+
+def decode(ids: np.ndarray, definition: str) -> str:
+    table = token_table(definition)[2]
+    return b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 class ChunkEncoder:
-    """Encodes and decodes texts exactly as the tokenizer does, one chunk at a time."""
+    """Encodes texts exactly as the tokenizer does, one chunk at a time."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        vocabulary, symbols = self.tokenizer.get_vocab(), byte_symbols()
-        self.token_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.token_bytes[i] = bytes(symbols[c] for c in token)
-        self.token_sizes = np.array([len(t) for t in self.token_bytes])
+        self.definition = definition
+        ranks, special, table = token_table(definition)
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.token_sizes = np.array([len(t) for t in table])
         self.gear = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64)
         self.known: dict[bytes, np.ndarray] = {}
         self.known_bytes = 0
 
+    def _encode(self, text: str) -> list[int]:
+        try:
+            return self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # white space over about a million characters; this library is slower but has no such limit
+            return Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids
+
     def _ids(self, pieces: list[bytes]) -> list[np.ndarray]:
-        new = list({p for p in pieces if p not in self.known})
-        found = self.tokenizer.encode_batch([p.decode() for p in new], add_special_tokens=False)
-        fresh = {p: np.array(e.ids, dtype=np.uint32) for p, e in zip(new, found)}
-        out = [fresh[p] if p in fresh else self.known[p] for p in pieces]
-        self.known_bytes += sum(map(len, new))
-        self.known |= fresh
+        out = []
+        for piece in pieces:
+            ids = self.known.get(piece)
+            if ids is None:
+                ids = np.array(self._encode(piece.decode()), dtype=np.uint32)
+                self.known[piece] = ids
+                self.known_bytes += len(piece) + ids.nbytes + ENTRY_BYTES
+            out.append(ids)
         while self.known_bytes > CACHE_BYTES:
             oldest = next(iter(self.known))
-            self.known_bytes -= len(oldest)
-            del self.known[oldest]
+            self.known_bytes -= len(oldest) + self.known.pop(oldest).nbytes + ENTRY_BYTES
         return out
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
@@ -109,13 +132,18 @@ class ChunkEncoder:
             return [np.empty(0, np.uint32) for _ in texts]
         data = np.frombuffer(blob, np.uint8)
         cuts = self._cuts(data)
-        edges = np.unique(np.concatenate([ends, cuts]))
+        edge = np.zeros(len(data) + 1, bool)
+        edge[ends] = edge[cuts] = True
+        edges = np.flatnonzero(edge)
         ids = np.concatenate(self._ids([blob[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]))
         starts = np.cumsum(self.token_sizes[ids]) - self.token_sizes[ids]
 
         visible = (data > 32) & (data < 127)
         space = (data == 32) | ((data >= 9) & (data <= 13))
-        settled = np.unique(np.concatenate([ends, np.flatnonzero(visible[:-1] & space[1:]) + 1]))
+        edge = np.zeros(len(data) + 1, bool)
+        edge[1:-1] = visible[:-1] & space[1:]
+        edge[ends] = True
+        settled = np.flatnonzero(edge)
         at = np.searchsorted(settled, cuts, "right") - 1
         at = np.unique(at[settled[at] != cuts])
         if len(at):
@@ -134,9 +162,6 @@ class ChunkEncoder:
             starts, ids = starts[order], np.concatenate([ids[kept], new])[order]
         return np.split(ids, np.searchsorted(starts, ends[1:-1]))
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> ChunkEncoder:
@@ -188,7 +213,7 @@ def decode_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [encoder(definition).decode(np.frombuffer(i or b"", "<u4")) for i in part.column("ids").to_pylist()]
+                texts = [decode(np.frombuffer(i or b"", "<u4"), definition) for i in part.column("ids").to_pylist()]
                 yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     return documents.mapInArrow(run, _with_column(documents.schema, "decoded", StringType()))

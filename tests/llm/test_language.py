@@ -27,7 +27,7 @@ def test_spans_scripts_and_odd_texts(spark):
     mixed = f"{english}. {russian}"
     frame = spark.createDataFrame([(1, mixed, 3), (2, None, 3), (3, " 12 !?", 3), (3, "кот", 3), (4, "", 3)], "doc_id long, text string, score long")
     rows = identify_languages(frame, model).collect()
-    assert [r.lang_pred for r in rows] == ["en", "und", "und", "ru", "und"] or rows[0].lang_pred == "ru"
+    assert [r.lang_pred for r in rows] == ["ru", "und", "und", "ru", "und"]
     assert [(mixed[s.start : s.end], s.lang) for s in rows[0].spans] == [(english, "en"), (russian, "ru")]
     assert all(0 <= r.score <= 1 for r in rows)
     assert script("кот") == "cyrillic" and script("été") == "latin" and script("漢字") == "han"

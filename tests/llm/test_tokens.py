@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from curbside.llm import tokens
-from curbside.llm.tokens import ChunkEncoder, decode_ids, document_tokens, encode_texts, tokenizer_definition
+from curbside.llm.tokens import ChunkEncoder, decode, decode_ids, document_tokens, encode_texts, tokenizer_definition
 
 PIECES = [" ", "  ", "\n", "\n\n ", "\t", "word", "Don't", "it's", "ß", "é", "日本語", "😀", " ", "　", "123", "!!", "--", "<|endoftext|>", "'", "a", ".", "x" * 50]
 
@@ -22,7 +22,7 @@ def test_any_text_encodes_like_the_tokenizer(monkeypatch):
     encoder, library = ChunkEncoder(tokenizer_definition()), plain()
     found = encoder.encode(texts)
     assert [f.tolist() for f in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [encoder.decode(f) for f in found] == [t or "" for t in texts]
+    assert [decode(f, tokenizer_definition()) for f in found] == [t or "" for t in texts]
 
 
 def test_documents_encode_like_the_tokenizer(spark, sf001):
