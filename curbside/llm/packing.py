@@ -97,12 +97,12 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
 
     def encode(batches):
         part, given = TaskContext.get().partitionId(), {}
-        for batch, ids in encoded_batches(batches, definition):
+        for batch, ids in encoded_batches(batches, definition, reuse=False):
             before = []
             for source, tokens in zip(batch.column("source").to_pylist(), ids):
                 before.append(given.get(source, 0))
                 given[source] = before[-1] + len(tokens) + 1
-            closed = [np.append(i, end_id).astype("<u4").tobytes() for i in ids]
+            closed = [np.array([*i, end_id], "<u4").tobytes() for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("source"), pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(closed, pa.binary())],
                 ["id", "source", "part", "before", "ids"],
@@ -111,7 +111,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, end_id: i
     kind = rows.schema["id"].dataType.simpleString()
     tokens = stored(rows.mapInArrow(encode, f"id {kind}, source string, part int, before long, ids binary"), "tokens")
     parts = tokens.groupBy("source", "part").agg((F.sum(F.octet_length("ids")) / 4).cast("long").alias("count"))
-    parts = prefix_sums(parts, ["source"], "part", "count", "queued")
+    parts = stored(prefix_sums(parts, ["source"], "part", "count", "queued"), "queues")
     queues = parts.groupBy("source").agg(F.sum("count")).orderBy("source").collect()
     number = {name: q for q, (name, _) in enumerate(queues)}
     totals = [count for _, count in queues]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from curbside.llm.common import read_table
 
 LENGTH = 50
-GRAM = 20
+GRAM = 30
 #: Bytes before an anchor at which a window that contains it can start.
 BEFORE = LENGTH - GRAM
 AROUND = BEFORE + LENGTH

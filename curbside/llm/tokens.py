@@ -80,7 +80,8 @@ class ChunkEncoder:
         self.known: dict[bytes, np.ndarray] = {}
         self.known_bytes = 0
 
-    def _encode(self, text: str) -> list[int]:
+    def encode_alone(self, text: str) -> list[int]:
+        """Tokens of one text without reuse: quicker where texts share little."""
         try:
             return self.encoding.encode(text, allowed_special="all")
         except ValueError:  # white space over about a million characters; this library is slower but has no such limit
@@ -91,7 +92,7 @@ class ChunkEncoder:
         for piece in pieces:
             ids = self.known.get(piece)
             if ids is None:
-                ids = np.array(self._encode(piece.decode()), dtype=np.uint32)
+                ids = np.array(self.encode_alone(piece.decode()), dtype=np.uint32)
                 self.known[piece] = ids
                 self.known_bytes += len(piece) + ids.nbytes + ENTRY_BYTES
             out.append(ids)
@@ -175,12 +176,13 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def encoded_batches(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def encoded_batches(batches: Iterable[pa.RecordBatch], definition: str, reuse: bool = True) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Small slices of the batches with the token ids of their texts."""
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            yield part, encoder(definition).encode(part.column("text").to_pylist())
+            texts = part.column("text").to_pylist()
+            yield part, encoder(definition).encode(texts) if reuse else [encoder(definition).encode_alone(t or "") for t in texts]
 
 
 def _with_column(schema: StructType, name: str, kind) -> StructType:
