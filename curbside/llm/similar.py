@@ -1,8 +1,8 @@
 """Exact Jaccard join of texts on word shingles, with signature trees.
 
 Texts that can be similar enough share one of their rarest shingles, so equal
-shingles bring them into one family. In a family, a tree of signatures is compared
-with itself: each node has the combined token bitmap and the range of set sizes
+shingles bring them into one family. For each shared shingle in a family, a tree of
+signatures is compared with itself: each node has the combined token bitmap and the range of set sizes
 below it, and a pair of nodes is dropped if no texts below it can overlap enough.
 """
 
@@ -73,51 +73,72 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return rows["value"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all sets reachable from each other by pairs of similar sets."""
-    order = sorted(range(len(sets)), key=lambda i: sets[i][:4].tolist())  # sets with equal lowest hashes are mostly alike
-    sizes = np.array([len(sets[i]) for i in order])
-    bits, most = np.zeros((len(order), BITS), bool), np.zeros(len(order), np.int64)
-    for row, i in enumerate(order):
-        used = np.bincount((sets[i] % np.uint64(BITS)).astype(np.int64), minlength=BITS)
-        bits[row], most[row] = used > 0, used.max()
-    nodes: dict[tuple[int, int], tuple] = {}
-
-    def node(low: int, high: int) -> tuple:
-        if (low, high) not in nodes:
-            if high - low == 1:
-                nodes[low, high] = np.packbits(bits[low]).view(np.uint64), int(most[low]), int(sizes[low]), int(sizes[low])
-            else:
-                a, b = node(low, (low + high) // 2), node((low + high) // 2, high)
-                nodes[low, high] = a[0] | b[0], max(a[1], b[1]), min(a[2], b[2]), max(a[3], b[3])
-        return nodes[low, high]
-
-    label, links = np.arange(len(order)), []
-    waiting = [((0, len(order)), (0, len(order)))]
-    while waiting:
-        a, b = waiting.pop()
-        (x, x_most, x_small, x_large), (y, y_most, y_small, y_large) = node(*a), node(*b)
-        if OF * x_large < NEED * y_small or OF * y_large < NEED * x_small:
-            continue
-        overlap = min(int(np.bitwise_count(x & y).sum()) * min(x_most, y_most), x_large, y_large)
-        if (OF + NEED) * overlap < NEED * (x_small + y_small):
-            continue
-        if (label[a[0] : a[1]] == label[b[0]]).all() and (label[b[0] : b[1]] == label[b[0]]).all():
-            continue  # all joined already
-        if a[1] - a[0] == 1 and b[1] - b[0] == 1:
-            s, t = sets[order[a[0]]], sets[order[b[0]]]
-            both = len(np.intersect1d(s, t, assume_unique=True))
-            if OF * both >= NEED * (len(s) + len(t) - both):
-                links.append((order[a[0]], order[b[0]]))
-                old, new = label[a[0]], label[b[0]]
-                label[label == old] = new
-            continue
-        halves = lambda r: [(r[0], (r[0] + r[1]) // 2), ((r[0] + r[1]) // 2, r[1])] if r[1] - r[0] > 1 else [r]
-        if a == b:
-            left, right = halves(a)
-            waiting += [(left, right), (right, right), (left, left)]
+def similar_pairs(sets: list[np.ndarray], keys: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all sets reachable from each other by pairs of similar sets.
+
+    Similar sets share a key, so one tree for each key finds every link. Sets that
+    are joined already are not compared again, which keeps groups of copies cheap.
+    """
+    signatures = []
+    for values in sets:
+        used = np.bincount((values % np.uint64(BITS)).astype(np.int64), minlength=BITS)
+        signatures.append((int.from_bytes(np.packbits(used > 0).tobytes()), int(used.max()), len(values), len(values)))
+    parent, links, apart = list(range(len(sets))), [], set()
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    def compare(i: int, j: int):
+        i, j = min(i, j), max(i, j)
+        if i == j or (i, j) in apart or root(i) == root(j):
+            return
+        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+        if OF * both >= NEED * (len(sets[i]) + len(sets[j]) - both):
+            links.append((i, j))
+            parent[root(i)] = root(j)
         else:
-            waiting += [(p, q) for p in halves(a) for q in halves(b)]
+            apart.add((i, j))
+
+    def grow(members: list[int]) -> tuple:
+        """A node: bitmap, most tokens on one bit, smallest and largest set, members, halves."""
+        if len(members) == 1:
+            return (*signatures[members[0]], members, ())
+        a, b = grow(members[: len(members) // 2]), grow(members[len(members) // 2 :])
+        return a[0] | b[0], max(a[1], b[1]), min(a[2], b[2]), max(a[3], b[3]), members, (a, b)
+
+    def traverse(top: tuple):
+        waiting = [(top, top)]
+        while waiting:
+            a, b = waiting.pop()
+            if OF * a[3] < NEED * b[2] or OF * b[3] < NEED * a[2]:
+                continue
+            overlap = min((a[0] & b[0]).bit_count() * min(a[1], b[1]), a[3], b[3])
+            if (OF + NEED) * overlap < NEED * (a[2] + b[2]):
+                continue
+            first = root(a[4][0])
+            if all(root(i) == first for i in a[4]) and all(root(i) == first for i in b[4]):
+                continue
+            if not a[5] and not b[5]:
+                compare(a[4][0], b[4][0])
+            elif a is b:
+                waiting += [a[5], (a[5][1], a[5][1]), (a[5][0], a[5][0])]
+            else:
+                waiting += [(x, y) for x in a[5] or (a,) for y in b[5] or (b,)]
+
+    owner = np.repeat(np.arange(len(keys)), list(map(len, keys)))
+    flat = np.concatenate(keys)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    sizes = np.diff([*first, len(flat)])
+    for start, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
+        members = owner[start : start + size].tolist()
+        if size == 2:
+            compare(*members)
+        elif len({root(i) for i in members}) > 1:
+            traverse(grow(members))
     return links
 
 
@@ -163,16 +184,18 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
     def sets(batches):
         for batch in slices(batches):
-            values = [v.tobytes() for v in shingles(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("mark"), pa.array(values, pa.binary())], ["family", "mark", "values"])
+            values = shingles(batch.column("text").to_pylist())
+            columns = [pa.array([f(v).tobytes() for v in values], pa.binary()) for f in (np.asarray, rare_first)]
+            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("mark"), *columns], ["family", "mark", "values", "keys"])
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = dict(zip(table["mark"].to_pylist(), table["values"].to_pylist()))
+        rows = dict(zip(table["mark"].to_pylist(), zip(table["values"].to_pylist(), table["keys"].to_pylist())))
         names = list(rows)
-        links = similar_pairs([np.frombuffer(v, np.uint64) for v in rows.values()])
+        values, keys = ([np.frombuffer(row[k], np.uint64) for row in rows.values()] for k in range(2))
+        links = similar_pairs(values, keys)
         return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()), "b": pa.array([names[b] for _, b in links], pa.int64())})
 
-    chosen = texts.join(members, "id").mapInArrow(sets, "family long, mark long, values binary")
+    chosen = texts.join(members, "id").mapInArrow(sets, "family long, mark long, values binary, keys binary")
     links = stored(chosen.groupBy("family").applyInArrow(compare, "a long, b long"), "links")
     groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "group")
     named = marks.join(groups, "mark", "left").withColumn("group", F.coalesce("group", "mark"))
