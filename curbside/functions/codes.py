@@ -29,7 +29,7 @@ def to_bigint_or_zero(c) -> Column:
     beyond BIGINT are not integers.
     """
     col = _col(c)
-    parsed = F.when(col.rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(col).try_cast("bigint"))
+    parsed = F.when(col.rlike(r"^ *[+-]?[0-9]+ *\z"), F.trim(col).try_cast("bigint"))
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
@@ -102,7 +102,7 @@ def keep_allowed(c, codes, other=None) -> Column:
 def clean_plate_id(c) -> Column:
     """Upper-cased plate; null unless 5 to 8 letters or digits, and null for BLANKPLATE."""
     up = F.upper(_col(c))
-    return F.when(up.rlike(r"^[A-Z0-9]{5,8}$") & (up != "BLANKPLATE"), up)
+    return F.when(up.rlike(r"^[A-Z0-9]{5,8}\z") & (up != "BLANKPLATE"), up)
 
 
 def pad_day_mask(c) -> Column:

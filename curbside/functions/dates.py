@@ -43,7 +43,7 @@ def _day(text: Column, y: int, m: int, d: int) -> Column:
 def parse_compact_date(c) -> Column:
     """`yyyyMMdd` text to DATE; sentinels, impossible dates and far years give null."""
     text = _col(c)
-    return F.when(text.rlike(r"^\d{8}$") & _year_ok(text, 1), _day(text, 1, 5, 7).cast("date"))
+    return F.when(text.rlike(r"^\d{8}\z") & _year_ok(text, 1), _day(text, 1, 5, 7).cast("date"))
 
 
 def parse_mixed_date(c) -> Column:
@@ -54,9 +54,9 @@ def parse_mixed_date(c) -> Column:
     null, as do impossible dates such as 02/31.
     """
     text = _col(c)
-    us = F.when(text.rlike(r"^\d{2}/\d{2}/\d{4}$") & _year_ok(text, 7), _day(text, 7, 1, 4))
-    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$") & _year_ok(text, 1), _day(text, 1, 6, 9))
-    t_shape = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}$"
+    us = F.when(text.rlike(r"^\d{2}/\d{2}/\d{4}\z") & _year_ok(text, 7), _day(text, 7, 1, 4))
+    iso = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z") & _year_ok(text, 1), _day(text, 1, 6, 9))
+    t_shape = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}\z"
     iso_t = F.when(
         text.rlike(t_shape) & _year_ok(text, 1),
         F.try_make_timestamp_ntz(
@@ -68,7 +68,7 @@ def parse_mixed_date(c) -> Column:
 
 
 # A 12-hour clock after upper-casing and appending M: hour 00..12, minute 00..59.
-_CLOCK_SHAPE = r"^(0\d|1[0-2])[0-5]\d[AP]M$"
+_CLOCK_SHAPE = r"^(0\d|1[0-2])[0-5]\d[AP]M\z"
 
 
 def clock_minutes(c) -> Column:
@@ -100,7 +100,7 @@ def combine_date_time(day, clock) -> Column:
 def parse_stream_timestamp(c) -> Column:
     """`yyyy-MM-dd HH:mm:ss` text to TIMESTAMP_NTZ, null when it does not fit."""
     text = _col(c)
-    shape = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+    shape = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
     return F.when(
         text.rlike(shape) & _year_ok(text, 1),
         F.try_make_timestamp_ntz(

@@ -67,9 +67,9 @@ ATTRACTION_RULES = [
     ("re", r"^w ", "west "),
     ("re", r" w\.", " west"),
     ("re", r" w$", " west"),
-    ("re", r"^e. ", "east "),
+    ("re", r"^e\. ", "east "),
     ("re", r"^e ", "east "),
-    ("re", r"blvd.", "boulevard"),
+    ("re", r"blvd\.", "boulevard"),
     ("re", r"blvd", "boulevard"),
     ("re", r" rd$", " road"),
     ("re", r" rd\.", " road "),

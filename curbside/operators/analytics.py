@@ -107,8 +107,8 @@ def parse_loss_report(pairs: dict, df: DataFrame) -> DataFrame:
             *[
                 F.struct(
                     F.lit(n).alias("column_name"),
-                    (100.0 * F.col(f"{n}__before") / F.col("_rows")).alias("pct_before"),
-                    (100.0 * F.col(f"{n}__after") / F.col("_rows")).alias("pct_after"),
+                    (100.0 * F.col(f"{n}__before") / F.nullif(F.col("_rows"), F.lit(0))).alias("pct_before"),
+                    (100.0 * F.col(f"{n}__after") / F.nullif(F.col("_rows"), F.lit(0))).alias("pct_after"),
                 )
                 for n in names
             ]
@@ -128,7 +128,7 @@ def rare_value_report(df: DataFrame, column: str, min_count: int = 100, upper: b
         "n_distinct",
         "n_rare",
         (F.col("n_distinct") - F.col("n_rare")).alias("n_kept"),
-        (100.0 * F.col("n_rare") / F.col("n_distinct")).alias("pct_rare"),
+        (100.0 * F.col("n_rare") / F.nullif(F.col("n_distinct"), F.lit(0))).alias("pct_rare"),
     )
 
 

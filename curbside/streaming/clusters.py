@@ -15,6 +15,8 @@ is combined map-side; only per-cell summaries are ever joined.
 
 from __future__ import annotations
 
+from itertools import count
+
 import pandas as pd
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -84,7 +86,7 @@ def _neighbour_edges(cores: DataFrame, eps: float, keys) -> DataFrame:
     )
 
 
-def connected_labels(cores: DataFrame, eps: float = EPS, keys=(), max_rounds: int = 64) -> DataFrame:
+def connected_labels(cores: DataFrame, eps: float = EPS, keys=()) -> DataFrame:
     """Cluster label of every core cell: the smallest cell id reachable
     through neighbour edges, found by rounds of min-label propagation. The
     lineage is cut every few rounds with a reliable checkpoint."""
@@ -92,7 +94,7 @@ def connected_labels(cores: DataFrame, eps: float = EPS, keys=(), max_rounds: in
     cell_id = F.col("cell_i") * F.lit(1 << 32) + F.col("cell_j")
     labels = cores.select(*keys, "cell_i", "cell_j", cell_id.alias("label"))
     edges = _neighbour_edges(cores, eps, keys).cache()
-    for round_no in range(max_rounds):
+    for round_no in count():
         incoming = edges.join(
             labels.select(*keys, F.col("cell_i").alias("b_i"), F.col("cell_j").alias("b_j"), F.col("label").alias("nb")),
             keys + ["b_i", "b_j"],

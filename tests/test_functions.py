@@ -9,7 +9,8 @@ from curbside.functions import codes as C
 from curbside.functions import dates as D
 from curbside.functions import streets as S
 from curbside.functions.geo import state_plane_to_lonlat
-from curbside.operators.analytics import second_last_word, time_of_day
+from curbside.operators.analytics import rare_value_report, second_last_word, time_of_day
+from curbside.streaming.records import decode_messages
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -129,3 +130,19 @@ def test_projection_known_point(spark):
     lon, lat = state_plane_to_lonlat(F.col("x"), F.col("y"))
     r = df.select(lon, lat).first()
     assert abs(r[0] - (-73.9857)) < 0.01 and abs(r[1] - 40.7484) < 0.01
+
+
+def test_values_with_a_trailing_newline_are_invalid(spark):
+    df = spark.createDataFrame([("01/02/2019\n", "20190102\n", "ABC12\n")], "a string, b string, c string")
+    row = df.select(D.parse_mixed_date("a"), D.parse_compact_date("b"), C.clean_plate_id("c")).first()
+    assert tuple(row) == (None, None, None)
+
+
+def test_text_after_a_json_object_is_invalid(spark):
+    df = spark.createDataFrame([('{"a": 1} ',), ('{"a": 1} rest',), ('{"a": 1}, {"a": 2}',), ("[1]",)], "msg_value string")
+    assert [r._is_object for r in decode_messages(df).collect()] == [True, False, False, False]
+
+
+def test_share_of_rare_values_in_an_empty_table(spark):
+    row = rare_value_report(spark.createDataFrame([], "make string"), "make").first()
+    assert tuple(row) == (0, 0, 0, None)
