@@ -1,9 +1,10 @@
 """Exact Jaccard join of texts on word shingles, with signature trees.
 
 Texts that can be similar enough share one of their rarest shingles, so equal
-shingles bring them into one family. For each shared shingle in a family, a tree of
-signatures is compared with itself: each node has the combined token bitmap and the range of set sizes
-below it, and a pair of nodes is dropped if no texts below it can overlap enough.
+shingles bring them into one group. For each shared shingle in a group, a tree of
+signatures is compared with itself: each node has the combined token bitmap and the
+range of set sizes below it, and a pair of nodes is dropped if no texts below it can
+overlap enough.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ COMMON = 4
 #: So many common shingles, the most frequent ones, are told to all tasks.
 MOST_COMMON = 1_000_000
 BITS = 2048
+#: Shingles, counted with repeats, of the sets that one task compares.
+BLOCK_SHINGLES = 4_000_000
+#: About so many sets of a larger group go to each of its blocks.
+PROBES = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,17 +78,19 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return rows["value"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def similar_pairs(sets: list[np.ndarray], keys: list[np.ndarray]) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], labels: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> list[tuple[int, int]]:
     """Links that join all sets reachable from each other by pairs of similar sets.
 
-    Similar sets share a key, so one tree for each key finds every link. Sets that
-    are joined already are not compared again, which keeps groups of copies cheap.
+    owner and keys name the keys of each set. Similar sets share a key, so one tree
+    for each key finds every link. Sets with equal labels are known to be joined;
+    joined sets are not compared again, which keeps groups of copies cheap.
     """
     signatures = []
     for values in sets:
         used = np.bincount((values % np.uint64(BITS)).astype(np.int64), minlength=BITS)
         signatures.append((int.from_bytes(np.packbits(used > 0).tobytes()), int(used.max()), len(values), len(values)))
-    parent, links, apart = list(range(len(sets))), [], set()
+    _, first, group = np.unique(labels, return_index=True, return_inverse=True)
+    parent, links, apart, seen = first[group].tolist(), [], set(), set()
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -127,28 +134,75 @@ def similar_pairs(sets: list[np.ndarray], keys: list[np.ndarray]) -> list[tuple[
             else:
                 waiting += [(x, y) for x in a[5] or (a,) for y in b[5] or (b,)]
 
-    owner = np.repeat(np.arange(len(keys)), list(map(len, keys)))
-    flat = np.concatenate(keys)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
-    first = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-    sizes = np.diff([*first, len(flat)])
+    order = np.lexsort((owner, keys))
+    keys, owner = keys[order], owner[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff([*first, len(keys)])
     for start, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-        members = owner[start : start + size].tolist()
+        members = owner[start : start + size]
         if size == 2:
-            compare(*members)
-        elif len({root(i) for i in members}) > 1:
-            traverse(grow(members))
+            compare(*members.tolist())
+        elif (same := members.tobytes()) not in seen:  # the keys of one passage have the same sets
+            seen.add(same)
+            if len({root(i) for i in members.tolist()}) > 1:
+                by_size = sorted(members.tolist(), key=lambda i: len(sets[i]))
+                traverse(grow(by_size))
     return links
 
 
-def similar_texts(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) between the marks of similar sets that meet in a group.
+
+    members has (id, mark, label, hub, blocks, keys): a set is sent to each block of
+    its hub, and one task compares the sets of one block.
+    """
+    homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks", "keys")).alias("homes"))
+
+    def sets(batches):
+        for batch in (b.slice(start, 200) for b in batches for start in range(0, b.num_rows, 200)):
+            values = shingles(batch.column("text").to_pylist())
+            marks = batch.column("mark")
+            # An id can have several texts: only the one that the mark stands for counts.
+            batch = batch.append_column("values", pa.array([v.tobytes() if len(v) and set_id(v) == m else None for v, m in zip(values, marks.to_pylist())], pa.binary()))
+            batch = batch.filter(batch.column("values").is_valid())
+            row, home = pa.compute.list_parent_indices(batch.column("homes")), batch.column("homes").flatten()
+            columns = [home.field(name) for name in ("hub", "label", "blocks", "keys")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, batch.column("mark").take(row), batch.column("values").take(row)], ["hub", "label", "blocks", "keys", "mark", "values"]
+            )
+
+    def compare(table: pa.Table) -> pa.Table:
+        marks, first = np.unique(table["mark"].to_numpy(), return_index=True)
+        table = table.take(pa.array(first)).combine_chunks()
+        values = [np.frombuffer(v, np.uint64) for v in table["values"].to_pylist()]
+        keys = table["keys"].combine_chunks()
+        links = similar_pairs(values, table["label"].to_numpy(), pa.compute.list_parent_indices(keys).to_numpy(), keys.flatten().to_numpy())
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": marks[a], "b": marks[b]})
+
+    sent = texts.join(homes, "id").mapInArrow(sets, "hub long, label long, blocks array<string>, keys array<long>, mark long, values binary")
+    return sent.withColumn("block", F.explode("blocks")).drop("blocks").groupBy("hub", "block").applyInArrow(compare, "a long, b long")
+
+
+def large_groups(members: DataFrame, block_shingles: int) -> DataFrame:
+    """(hub, texts, parts) of the groups that do not fit into one task."""
+    sizes = members.groupBy("hub").agg(F.count("*").alias("texts"), F.sum("n_shingles").alias("size"))
+    return sizes.where(F.col("size") > block_shingles).select("hub", "texts", F.ceil(F.col("size") / block_shingles).cast("int").alias("parts"))
+
+
+def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row (id, n_shingles, component_id) for each row with columns (id, text).
 
     Two texts link if their shingle sets have a Jaccard similarity of NEED / OF or
     more. component_id is the smallest id reachable by links; a text without words
     links with nothing. Equal sets are compared once. Null ids stay null, and their
     texts join others only as texts.
+
+    Of the sets that share a key, the one with the smallest mark is their hub, and
+    similar sets have a hub in common. A hub's group is compared in one task up to
+    block_shingles. A larger one is cut into blocks, each with the same few probes
+    that tie the blocks together. Then only sets that still share a key with a set
+    of another component are compared, each block with each.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), "text")
     common = common_shingles(texts)
@@ -175,33 +229,35 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
             )
 
     described = stored(texts.mapInArrow(describe, "id long, mark long, n_shingles long, keys array<long>"), "shingles")
-    marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"))
-    # The smallest set that has a key stands for all that have it: a star, not all pairs.
-    keys = described.select("mark", F.explode("keys").alias("key"))
-    lowest = keys.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low <> high")
-    families = components(keys.join(lowest, "key").where("mark <> low").select(F.col("mark").alias("a"), F.col("low").alias("b")))
-    members = stored(marks.join(families.withColumnRenamed("id", "mark"), "mark").select("id", "mark", F.col("component_id").alias("family")), "families")
-
-    def sets(batches):
-        for batch in slices(batches):
-            values = shingles(batch.column("text").to_pylist())
-            columns = [pa.array([f(v).tobytes() for v in values], pa.binary()) for f in (np.asarray, rare_first)]
-            yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("mark"), *columns], ["family", "mark", "values", "keys"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        rows = dict(zip(table["mark"].to_pylist(), zip(table["values"].to_pylist(), table["keys"].to_pylist())))
-        names = list(rows)
-        values, keys = ([np.frombuffer(row[k], np.uint64) for row in rows.values()] for k in range(2))
-        links = similar_pairs(values, keys)
-        return pa.table({"a": pa.array([names[a] for a, _ in links], pa.int64()), "b": pa.array([names[b] for _, b in links], pa.int64())})
-
-    chosen = texts.join(members, "id").mapInArrow(sets, "family long, mark long, values binary, keys binary")
-    links = stored(chosen.groupBy("family").applyInArrow(compare, "a long, b long"), "links")
-    groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "group")
-    named = marks.join(groups, "mark", "left").withColumn("group", F.coalesce("group", "mark"))
-    smallest = named.groupBy("group").agg(F.min("id").alias("component_id"))
-    classes = named.join(smallest, "group").select("mark", "component_id")
-    return described.join(classes, "mark", "left").select(
+    marked = described.where("mark is not null")
+    lowest = marked.select("mark", F.explode("keys").alias("key")).groupBy("key").agg(F.min("mark").alias("hub"), F.max("mark").alias("high"))
+    unique = marked.groupBy("mark").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys"))
+    keys = unique.select("mark", "id", "n_shingles", F.explode("keys").alias("key")).join(lowest.where("hub <> high"), "key")
+    members = stored(keys.groupBy("hub", "mark", "id", "n_shingles").agg(F.collect_list("key").alias("keys")), "members")
+
+    large = stored(large_groups(members, block_shingles), "large-groups")
+    every = F.expr("transform(sequence(0, parts - 1), i -> string(i))")
+    own = F.pmod(F.xxhash64("mark"), "parts")
+    probe = F.pmod(F.xxhash64("mark", F.lit(1)), F.ceil(F.col("texts") / PROBES)) == 0
+    blocks = F.when(F.isnull("parts"), F.array(F.lit("0"))).when(probe, every).otherwise(F.array(own.cast("string")))
+    placed = members.join(large, "hub", "left").withColumn("blocks", blocks).withColumn("label", F.col("mark"))
+    links = stored(linked(texts, placed), "links")
+    groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "label")
+    if not large.isEmpty():
+        rest = members.join(large, "hub", "left_semi").join(groups, "mark", "left").withColumn("label", F.coalesce("label", "mark"))
+        rest = stored(rest.withColumn("key", F.explode("keys")).drop("keys"), "large-members")
+        apart = rest.groupBy("hub", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+        rest = rest.join(apart.select("hub", "key"), ["hub", "key"]).groupBy("hub", "mark", "id", "n_shingles", "label").agg(F.collect_list("key").alias("keys"))
+        rest = stored(rest, "apart")
+        halves = large_groups(rest, block_shingles // 2)
+        pairs = F.expr("transform(sequence(0, parts - 1), i -> concat(least(i, own), '-', greatest(i, own)))")
+        rest = rest.join(halves, "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", own).withColumn("blocks", pairs)
+        links = links.union(stored(linked(texts, rest), "more-links"))
+        groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "label")
+    named = marked.groupBy("mark").agg(F.min("id").alias("id")).join(groups, "mark", "left").withColumn("label", F.coalesce("label", "mark"))
+    smallest = named.groupBy("label").agg(F.min("id").alias("component_id"))
+    classes = named.join(smallest, "label").select("mark", "component_id")
+    return described.select("id", "mark", "n_shingles").join(classes, "mark", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 

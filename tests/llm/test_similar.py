@@ -41,4 +41,12 @@ def test_near_copies_chains_and_odd_texts(spark):
         rows.append((doc, " ".join(other)))
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, key int")
     assert sorted(map(tuple, similar_texts(frame).collect())) == expected(rows)
+    assert sorted(map(tuple, similar_texts(frame, block_shingles=1500).collect())) == expected(rows)
     assert similar_texts(frame.limit(0)).count() == 0
+
+
+def test_an_id_with_several_texts(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "another short text of seven words"), (1, long), (2, long + " end"), (3, "a b c d e f")]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3)]
