@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.common import read_table
+from curbside.llm.common import BASE, mixed, powers, read_table
 
 LENGTH = 50
 GRAM = 30
@@ -29,24 +29,9 @@ AROUND = BEFORE + LENGTH
 RUN_BYTES = 8 << 20
 BUCKET_BYTES = 32 << 20
 LEAST_BUCKETS = 64
-#: Hashes are polynomials modulo 2 ** 64 with this odd base.
-BASE = 0x9E3779B97F4A7C15
-MIX = np.uint64(0xD6E8FEB86659FD93)
 LAST_ID = np.iinfo(np.int64).max
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX
-    x = (x ^ (x >> np.uint64(29))) * MIX
-    return x ^ (x >> np.uint64(32))
-
-
-def powers(n: int, base: int = BASE) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
-
-
 def sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     """pick (minimum or maximum) over each run of width items."""
     reach = 1

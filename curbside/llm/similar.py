@@ -9,7 +9,6 @@ overlap enough.
 
 from __future__ import annotations
 
-import re
 from hashlib import blake2b
 
 import numpy as np
@@ -17,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.common import components, read_table, stored
+from curbside.llm.common import BASE, components, mixed, powers, read_table, stored
 
 WORDS = 5
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Similarity as a fraction: 75 / 100.
 NEED, OF = 75, 100
 #: Shingles of this many texts of one task count as common.
@@ -32,25 +30,44 @@ BITS = 2048
 BLOCK_SHINGLES = 4_000_000
 #: About so many sets of a larger group go to each of its blocks.
 PROBES = 64
-BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes that are hashed together.
+STEP = 1 << 16
+POWERS, INVERSE = powers(STEP), powers(STEP, pow(BASE, -1, 1 << 64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each word: a polynomial, from differences of running sums."""
+    found = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + STEP, "right")))
+        begin, end = starts[first], ends[last - 1]
+        up, down = (POWERS, INVERSE) if end - begin <= STEP else (powers(end - begin), powers(end - begin, pow(BASE, -1, 1 << 64)))
+        sums = np.zeros(end - begin + 1, np.uint64)
+        np.cumsum((data[begin:end] + np.uint64(1)) * up[: end - begin], out=sums[1:])
+        low, high = starts[first:last] - begin, ends[first:last] - begin
+        found[first:last] = (sums[high] - sums[low]) * down[low]
+        first = last
+    return mixed(found)
 
 
 def shingles(texts: list[str | None]) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes."""
-    found = [WORD.findall((t or "").encode().lower()) for t in texts]  # lower() of bytes changes A-Z only
-    flat = [w for words in found for w in words]
-    known = {w: int.from_bytes(blake2b(w, digest_size=8).digest(), "little") for w in set(flat)}
-    hashes = np.fromiter(map(known.__getitem__, flat), np.uint64, len(flat))
-    out, at = [], 0
-    for words in found:
-        h = hashes[at : at + len(words)]
-        at += len(words)
+    raw = [(t or "").encode().lower() for t in texts]  # lower() of bytes changes A-Z only
+    data = np.frombuffer(b" ".join(raw), np.uint8)
+    edges = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13)), prepend=True, append=True))
+    hashes = word_hashes(data, edges[::2], edges[1::2])
+    cuts = np.searchsorted(edges[::2], np.cumsum([0, *(len(r) + 1 for r in raw)]))
+    out = []
+    for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        h = hashes[start:stop]
         n = max(1, len(h) - WORDS + 1) if len(h) else 0
-        mixed = np.full(n, len(h) if len(h) < WORDS else WORDS, np.uint64)
+        values = np.full(n, min(len(h), WORDS), np.uint64)
         for k in range(min(WORDS, len(h))):
-            mixed = (mixed ^ h[k : k + n]) * BASE
-            mixed ^= mixed >> np.uint64(31)
-        out.append(np.unique(mixed))
+            values = (values ^ h[k : k + n]) * np.uint64(BASE)
+            values ^= values >> np.uint64(31)
+        values.sort()
+        out.append(values[np.append(True, values[1:] != values[:-1])] if n else values)
     return out
 
 
@@ -59,8 +76,8 @@ def set_id(values: np.ndarray) -> int:
     return int.from_bytes(blake2b(values.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def slices(batches):
-    return (b.slice(start, 1000) for b in batches for start in range(0, b.num_rows, 1000))
+def slices(batches, rows: int = 500):
+    return (b.slice(start, rows) for b in batches for start in range(0, b.num_rows, rows))
 
 
 def common_shingles(texts: DataFrame) -> np.ndarray:
@@ -159,7 +176,7 @@ def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks", "keys")).alias("homes"))
 
     def sets(batches):
-        for batch in (b.slice(start, 200) for b in batches for start in range(0, b.num_rows, 200)):
+        for batch in slices(batches, 200):
             values = shingles(batch.column("text").to_pylist())
             marks = batch.column("mark")
             # An id can have several texts: only the one that the mark stands for counts.
@@ -210,13 +227,18 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     ordered = common[ranks]
 
     def rare_first(values: np.ndarray) -> np.ndarray:
-        """The shingles of which similar sets must share one."""
-        n = len(values) - -(-NEED * len(values) // OF) + 1
-        if not len(ordered):
-            return values[:n]
-        at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-        rank = np.where(ordered[at] == values, ranks[at] + 1, 0)
-        return values[np.argsort(rank, kind="stable")[:n]]
+        """Keys of which similar sets must share one: the rarest shingles, for each range of sizes.
+
+        Ranges end at powers of two. A set whose smallest possible partner is in the
+        range below has keys for that one too, so long texts rarely meet short ones.
+        """
+        least = -(-NEED * len(values) // OF)
+        n = len(values) - least + 1
+        if len(ordered):
+            at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+            rank = np.where(ordered[at] == values, ranks[at] + 1, 0)
+            values = values[np.argsort(rank, kind="stable")]
+        return np.concatenate([values[:n] ^ np.uint64(r * BASE % 2**64) for r in {least.bit_length(), len(values).bit_length()}])
 
     def describe(batches):
         for batch in slices(batches):
