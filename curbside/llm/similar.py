@@ -1,10 +1,9 @@
 """Exact Jaccard join of texts on word shingles, with signature trees.
 
 Texts that can be similar enough share one of their rarest shingles, so equal
-shingles bring them into one group. For each shared shingle in a group, a tree of
-signatures is compared with itself: each node has the combined token bitmap and the
-range of set sizes below it, and a pair of nodes is dropped if no texts below it can
-overlap enough.
+shingles bring them into one group. Each group's tree of signatures is compared with
+itself: a node has the combined token bitmap and the range of set sizes below it, and
+a pair of nodes is dropped if no texts below it can overlap enough.
 """
 
 from __future__ import annotations
@@ -30,6 +29,8 @@ BITS = 2048
 BLOCK_SHINGLES = 4_000_000
 #: About so many sets of a larger group go to each of its blocks.
 PROBES = 64
+#: Sets in a leaf of a signature tree.
+LEAF = 32
 #: Bytes that are hashed together.
 STEP = 1 << 16
 POWERS, INVERSE = powers(STEP), powers(STEP, pow(BASE, -1, 1 << 64))
@@ -95,110 +96,89 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
     return rows["value"].to_numpy(np.int64)[::-1].view(np.uint64)
 
 
-def similar_pairs(sets: list[np.ndarray], labels: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
     """Links that join all sets reachable from each other by pairs of similar sets.
 
-    owner and keys name the keys of each set. Similar sets share a key, so one tree
-    for each key finds every link. Sets with equal labels are known to be joined;
-    joined sets are not compared again, which keeps groups of copies cheap.
+    Sets with equal labels are known to be joined; joined sets are not compared
+    again, which keeps groups of copies cheap.
     """
-    signatures = []
-    for values in sets:
-        used = np.bincount((values % np.uint64(BITS)).astype(np.int64), minlength=BITS)
-        signatures.append((int.from_bytes(np.packbits(used > 0).tobytes()), int(used.max()), len(values), len(values)))
+    sizes = np.array(list(map(len, sets)), np.int64)
+    counts = [np.bincount((v % np.uint64(BITS)).astype(np.int64), minlength=BITS) for v in sets]
+    most = np.array([c.max() for c in counts])
+    bits = np.array([np.packbits(c > 0).view(np.uint64) for c in counts])
+    used = np.bitwise_count(bits).sum(1, dtype=np.int64)
     _, first, group = np.unique(labels, return_index=True, return_inverse=True)
-    parent, links, apart, seen = first[group].tolist(), [], set(), set()
+    parent, links = first[group].tolist(), []
 
     def root(i: int) -> int:
         while parent[i] != i:
             parent[i] = i = parent[parent[i]]
         return i
 
-    def compare(i: int, j: int):
-        i, j = min(i, j), max(i, j)
-        if i == j or (i, j) in apart or root(i) == root(j):
-            return
-        both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-        if OF * both >= NEED * (len(sets[i]) + len(sets[j]) - both):
-            links.append((i, j))
-            parent[root(i)] = root(j)
-        else:
-            apart.add((i, j))
-
-    def grow(members: list[int]) -> tuple:
+    def grow(members: np.ndarray) -> tuple:
         """A node: bitmap, most tokens on one bit, smallest and largest set, members, halves."""
-        if len(members) == 1:
-            return (*signatures[members[0]], members, ())
-        a, b = grow(members[: len(members) // 2]), grow(members[len(members) // 2 :])
-        return a[0] | b[0], max(a[1], b[1]), min(a[2], b[2]), max(a[3], b[3]), members, (a, b)
-
-    def traverse(top: tuple):
-        waiting = [(top, top)]
-        while waiting:
-            a, b = waiting.pop()
-            if OF * a[3] < NEED * b[2] or OF * b[3] < NEED * a[2]:
-                continue
-            overlap = min((a[0] & b[0]).bit_count() * min(a[1], b[1]), a[3], b[3])
-            if (OF + NEED) * overlap < NEED * (a[2] + b[2]):
-                continue
-            first = root(a[4][0])
-            if all(root(i) == first for i in a[4]) and all(root(i) == first for i in b[4]):
-                continue
-            if not a[5] and not b[5]:
-                compare(a[4][0], b[4][0])
-            elif a is b:
-                waiting += [a[5], (a[5][1], a[5][1]), (a[5][0], a[5][0])]
-            else:
-                waiting += [(x, y) for x in a[5] or (a,) for y in b[5] or (b,)]
-
-    order = np.lexsort((owner, keys))
-    keys, owner = keys[order], owner[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    sizes = np.diff([*first, len(keys)])
-    for start, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-        members = owner[start : start + size]
-        if size == 2:
-            compare(*members.tolist())
-        elif (same := members.tobytes()) not in seen:  # the keys of one passage have the same sets
-            seen.add(same)
-            if len({root(i) for i in members.tolist()}) > 1:
-                by_size = sorted(members.tolist(), key=lambda i: len(sets[i]))
-                traverse(grow(by_size))
+        half = len(members) // 2
+        below = (grow(members[:half]), grow(members[half:])) if len(members) > LEAF else ()
+        return np.bitwise_or.reduce(bits[members]), most[members].max(), sizes[members[0]], sizes[members[-1]], members, below
+
+    def compare(x: np.ndarray, y: np.ndarray):
+        shared = np.bitwise_count(bits[x][:, None] & bits[y]).sum(2, dtype=np.int64)
+        # A bit that only one set uses stands for a token that the other lacks.
+        overlap = np.minimum((sizes - used)[x][:, None], (sizes - used)[y]) + shared
+        near = np.argwhere((OF + NEED) * overlap >= NEED * (sizes[x][:, None] + sizes[y]))
+        for i, j in zip(x[near[:, 0]].tolist(), y[near[:, 1]].tolist()):
+            if root(i) != root(j):
+                both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if OF * both >= NEED * (len(sets[i]) + len(sets[j]) - both):
+                    links.append((i, j))
+                    parent[root(i)] = root(j)
+
+    top = grow(np.argsort(sizes, kind="stable"))
+    waiting = [(top, top)]
+    while waiting:
+        a, b = waiting.pop()
+        if OF * a[3] < NEED * b[2] or OF * b[3] < NEED * a[2]:
+            continue
+        overlap = min(int(np.bitwise_count(a[0] & b[0]).sum()) * min(a[1], b[1]), a[3], b[3])
+        if (OF + NEED) * overlap < NEED * (a[2] + b[2]) or len({root(i) for i in [*a[4].tolist(), *b[4].tolist()]}) == 1:
+            continue
+        if not a[5] and not b[5]:
+            compare(a[4], b[4])
+        elif a is b:
+            waiting += [a[5], (a[5][1], a[5][1]), (a[5][0], a[5][0])]
+        else:
+            waiting += [(x, y) for x in a[5] or (a,) for y in b[5] or (b,)]
     return links
 
 
 def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between the marks of similar sets that meet in a group.
 
-    members has (id, mark, label, hub, blocks, keys): a set is sent to each block of
-    its hub, and one task compares the sets of one block.
+    members has (id, mark, label, hub, blocks): a set is sent to each block of its
+    hub, and one task compares the sets of one block.
     """
-    homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks", "keys")).alias("homes"))
+    homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
 
     def sets(batches):
         for batch in slices(batches, 200):
             values = shingles(batch.column("text").to_pylist())
-            marks = batch.column("mark")
             # An id can have several texts: only the one that the mark stands for counts.
-            batch = batch.append_column("values", pa.array([v.tobytes() if len(v) and set_id(v) == m else None for v, m in zip(values, marks.to_pylist())], pa.binary()))
-            batch = batch.filter(batch.column("values").is_valid())
-            row, home = pa.compute.list_parent_indices(batch.column("homes")), batch.column("homes").flatten()
-            columns = [home.field(name) for name in ("hub", "label", "blocks", "keys")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, batch.column("mark").take(row), batch.column("values").take(row)], ["hub", "label", "blocks", "keys", "mark", "values"]
-            )
+            right = [len(v) > 0 and set_id(v) == m for v, m in zip(values, batch.column("mark").to_pylist())]
+            data = pa.array([v.tobytes() if r else None for v, r in zip(values, right)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("mark"), batch.column("homes"), data], ["mark", "homes", "values"]).filter(data.is_valid())
 
     def compare(table: pa.Table) -> pa.Table:
         marks, first = np.unique(table["mark"].to_numpy(), return_index=True)
-        table = table.take(pa.array(first)).combine_chunks()
-        values = [np.frombuffer(v, np.uint64) for v in table["values"].to_pylist()]
-        keys = table["keys"].combine_chunks()
-        links = similar_pairs(values, table["label"].to_numpy(), pa.compute.list_parent_indices(keys).to_numpy(), keys.flatten().to_numpy())
+        table = table.take(pa.array(first))
+        links = similar_pairs([np.frombuffer(v, np.uint64) for v in table["values"].to_pylist()], table["label"].to_numpy())
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": marks[a], "b": marks[b]})
 
-    sent = texts.join(homes, "id").mapInArrow(sets, "hub long, label long, blocks array<string>, keys array<long>, mark long, values binary")
-    return sent.withColumn("block", F.explode("blocks")).drop("blocks").groupBy("hub", "block").applyInArrow(compare, "a long, b long")
+    schema = f"mark long, homes {homes.schema['homes'].dataType.simpleString()}, values binary"
+    sent = texts.join(homes, "id").select("mark", "homes", "text").mapInArrow(sets, schema)
+    sent = sent.select("mark", "values", F.explode("homes").alias("home")).select("mark", "values", "home.*")
+    sent = sent.select("mark", "values", "hub", "label", F.explode("blocks").alias("block"))
+    return sent.groupBy("hub", "block").applyInArrow(compare, "a long, b long")
 
 
 def large_groups(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -218,8 +198,8 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     Of the sets that share a key, the one with the smallest mark is their hub, and
     similar sets have a hub in common. A hub's group is compared in one task up to
     block_shingles. A larger one is cut into blocks, each with the same few probes
-    that tie the blocks together. Then only sets that still share a key with a set
-    of another component are compared, each block with each.
+    that tie the blocks together. Only groups that still hold several components
+    are then compared in full, each block with each.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), "text")
     common = common_shingles(texts)
@@ -241,21 +221,21 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
         return np.concatenate([values[:n] ^ np.uint64(r * BASE % 2**64) for r in {least.bit_length(), len(values).bit_length()}])
 
     def describe(batches):
+        seen = {None}  # copies within a task give their keys once
         for batch in slices(batches):
             values = shingles(batch.column("text").to_pylist())
             marks = [set_id(v) if len(v) else None for v in values]
-            first = [rare_first(v).view(np.int64) if len(v) else None for v in values]
+            first = [None if m in seen or seen.add(m) else rare_first(v).view(np.int64) for m, v in zip(marks, values)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(marks, pa.int64()), pa.array([len(v) for v in values], pa.int64()), pa.array(first, pa.list_(pa.int64()))],
                 ["id", "mark", "n_shingles", "keys"],
             )
 
     described = stored(texts.mapInArrow(describe, "id long, mark long, n_shingles long, keys array<long>"), "shingles")
-    marked = described.where("mark is not null")
-    lowest = marked.select("mark", F.explode("keys").alias("key")).groupBy("key").agg(F.min("mark").alias("hub"), F.max("mark").alias("high"))
-    unique = marked.groupBy("mark").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys"))
-    keys = unique.select("mark", "id", "n_shingles", F.explode("keys").alias("key")).join(lowest.where("hub <> high"), "key")
-    members = stored(keys.groupBy("hub", "mark", "id", "n_shingles").agg(F.collect_list("key").alias("keys")), "members")
+    marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
+    keys = described.select("mark", F.explode("keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"), F.max("mark").alias("high")).where("hub <> high").drop("high")
+    members = stored(keys.join(hubs, "key").select("hub", "mark").distinct().join(marks, "mark"), "members")
 
     large = stored(large_groups(members, block_shingles), "large-groups")
     every = F.expr("transform(sequence(0, parts - 1), i -> string(i))")
@@ -267,16 +247,14 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "label")
     if not large.isEmpty():
         rest = members.join(large, "hub", "left_semi").join(groups, "mark", "left").withColumn("label", F.coalesce("label", "mark"))
-        rest = stored(rest.withColumn("key", F.explode("keys")).drop("keys"), "large-members")
-        apart = rest.groupBy("hub", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-        rest = rest.join(apart.select("hub", "key"), ["hub", "key"]).groupBy("hub", "mark", "id", "n_shingles", "label").agg(F.collect_list("key").alias("keys"))
-        rest = stored(rest, "apart")
+        apart = rest.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+        rest = stored(rest.join(apart, "hub", "left_semi"), "apart")
         halves = large_groups(rest, block_shingles // 2)
         pairs = F.expr("transform(sequence(0, parts - 1), i -> concat(least(i, own), '-', greatest(i, own)))")
         rest = rest.join(halves, "hub", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn("own", own).withColumn("blocks", pairs)
         links = links.union(stored(linked(texts, rest), "more-links"))
         groups = components(links).withColumnRenamed("id", "mark").withColumnRenamed("component_id", "label")
-    named = marked.groupBy("mark").agg(F.min("id").alias("id")).join(groups, "mark", "left").withColumn("label", F.coalesce("label", "mark"))
+    named = marks.join(groups, "mark", "left").withColumn("label", F.coalesce("label", "mark"))
     smallest = named.groupBy("label").agg(F.min("id").alias("component_id"))
     classes = named.join(smallest, "label").select("mark", "component_id")
     return described.select("id", "mark", "n_shingles").join(classes, "mark", "left").select(
