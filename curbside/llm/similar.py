@@ -8,11 +8,12 @@ a pair of nodes is dropped if no texts below it can overlap enough.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.common import BASE, components, mixed, powers, read_table, stored
@@ -151,12 +152,34 @@ def similar_pairs(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int,
     return links
 
 
-def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Links (a, b) between the marks of similar sets that meet in a group.
+def with_partner(samples: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """Which sets may have a similar set in the group, by samples of their tokens.
 
-    members has (id, mark, label, hub, blocks): a set is sent to each block of its
-    hub, and one task compares the sets of one block.
+    Similar sets differ in few tokens, so no samples of them differ in more.
     """
+    width = 1 << max(11, int(sizes.max()).bit_length())
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    bits = np.zeros((len(order), width // 64), np.uint64)
+    for row, i in zip(bits, order.tolist()):
+        used = np.zeros(width, bool)
+        used[samples[i] % width] = True
+        row[:] = np.packbits(used).view(np.uint64)
+    least = np.searchsorted(OF * sizes, NEED * sizes)
+    found = np.zeros(len(order), bool)
+    for i in range(1, len(order)):
+        low = least[i]
+        differ = np.bitwise_count(bits[low:i] ^ bits[i]).sum(1, dtype=np.int64)
+        near = (OF + NEED) * differ <= (OF - NEED) * (sizes[low:i] + sizes[i])
+        found[low:i] |= near
+        found[i] |= near.any()
+    out = np.empty(len(order), bool)
+    out[order] = found
+    return out
+
+
+def gathered(texts: DataFrame, members: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
+    """Sends part of each member's set to the blocks of its hub: (id, mark, size, values, hub, label, block)."""
     homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
 
     def sets(batches):
@@ -164,21 +187,45 @@ def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
             values = shingles(batch.column("text").to_pylist())
             # An id can have several texts: only the one that the mark stands for counts.
             right = [len(v) > 0 and set_id(v) == m for v, m in zip(values, batch.column("mark").to_pylist())]
-            data = pa.array([v.tobytes() if r else None for v, r in zip(values, right)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("mark"), batch.column("homes"), data], ["mark", "homes", "values"]).filter(data.is_valid())
+            data = pa.array([part(v).tobytes() if r else None for v, r in zip(values, right)], pa.binary())
+            columns = [batch.column("id"), batch.column("mark"), batch.column("homes"), pa.array(list(map(len, values)), pa.int64()), data]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "homes", "size", "values"]).filter(data.is_valid())
+
+    schema = f"id long, mark long, homes {homes.schema['homes'].dataType.simpleString()}, size long, values binary"
+    sent = texts.join(homes, "id").select("id", "mark", "homes", "text").mapInArrow(sets, schema)
+    sent = sent.withColumn("home", F.explode("homes")).select("id", "mark", "size", "values", "home.*")
+    return sent.withColumn("block", F.explode("blocks")).drop("blocks").groupBy("hub", "block")
+
+
+def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) between the marks of similar sets that meet in a group.
+
+    members has (id, mark, label, hub, blocks): one task compares the sets of one
+    block. Samples go first, and only sets that may have a partner follow whole.
+    """
+
+    def distinct_sets(table: pa.Table, kind: type) -> tuple[pa.Table, list[np.ndarray]]:
+        table = table.take(pa.array(np.unique(table["mark"].to_numpy(), return_index=True)[1]))
+        return table, [np.frombuffer(v, kind) for v in table["values"].to_pylist()]
+
+    def screen(table: pa.Table) -> pa.Table:
+        table, samples = distinct_sets(table, np.uint32)
+        found = with_partner(samples, table["size"].to_numpy())
+        return table.select(["id", "mark", "label", "hub", "block"]).filter(pa.array(found))
 
     def compare(table: pa.Table) -> pa.Table:
-        marks, first = np.unique(table["mark"].to_numpy(), return_index=True)
-        table = table.take(pa.array(first))
-        links = similar_pairs([np.frombuffer(v, np.uint64) for v in table["values"].to_pylist()], table["label"].to_numpy())
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        table, values = distinct_sets(table, np.uint64)
+        a, b = np.array(similar_pairs(values, table["label"].to_numpy()), np.int64).reshape(-1, 2).T
+        marks = table["mark"].to_numpy()
         return pa.table({"a": marks[a], "b": marks[b]})
 
-    schema = f"mark long, homes {homes.schema['homes'].dataType.simpleString()}, values binary"
-    sent = texts.join(homes, "id").select("mark", "homes", "text").mapInArrow(sets, schema)
-    sent = sent.select("mark", "values", F.explode("homes").alias("home")).select("mark", "values", "home.*")
-    sent = sent.select("mark", "values", "hub", "label", F.explode("blocks").alias("block"))
-    return sent.groupBy("hub", "block").applyInArrow(compare, "a long, b long")
+    def sample(values: np.ndarray) -> np.ndarray:
+        """32 bits of each hash in the lowest quarter of all."""
+        return (values[: np.searchsorted(values, np.uint64(1 << 62))] >> np.uint64(30)).astype(np.uint32)
+
+    near = gathered(texts, members, sample).applyInArrow(screen, "id long, mark long, label long, hub long, block string")
+    near = stored(near.withColumn("blocks", F.array("block")), "near")
+    return gathered(texts, near, np.asarray).applyInArrow(compare, "a long, b long")
 
 
 def large_groups(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -209,7 +256,7 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     def rare_first(values: np.ndarray) -> np.ndarray:
         """Keys of which similar sets must share one: the rarest shingles, for each range of sizes.
 
-        Ranges end at powers of two. A set whose smallest possible partner is in the
+        Ranges end at powers of four. A set whose smallest possible partner is in the
         range below has keys for that one too, so long texts rarely meet short ones.
         """
         least = -(-NEED * len(values) // OF)
@@ -218,7 +265,7 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
             at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
             rank = np.where(ordered[at] == values, ranks[at] + 1, 0)
             values = values[np.argsort(rank, kind="stable")]
-        return np.concatenate([values[:n] ^ np.uint64(r * BASE % 2**64) for r in {least.bit_length(), len(values).bit_length()}])
+        return np.concatenate([values[:n] ^ np.uint64(r * BASE % 2**64) for r in {least.bit_length() // 2, len(values).bit_length() // 2}])
 
     def describe(batches):
         seen = {None}  # copies within a task give their keys once
@@ -234,8 +281,11 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     described = stored(texts.mapInArrow(describe, "id long, mark long, n_shingles long, keys array<long>"), "shingles")
     marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
     keys = described.select("mark", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"), F.max("mark").alias("high")).where("hub <> high").drop("high")
-    members = stored(keys.join(hubs, "key").select("hub", "mark").distinct().join(marks, "mark"), "members")
+    hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"))
+    pairs = keys.join(hubs, "key").where("hub <> mark").select("hub", "mark").distinct()
+    # A hub is a member of its own group.
+    pairs = pairs.select("hub", F.explode(F.array("hub", "mark")).alias("mark")).distinct()
+    members = stored(pairs.join(marks, "mark"), "members")
 
     large = stored(large_groups(members, block_shingles), "large-groups")
     every = F.expr("transform(sequence(0, parts - 1), i -> string(i))")
