@@ -30,6 +30,8 @@ BITS = 2048
 BLOCK_SHINGLES = 4_000_000
 #: About so many sets of a larger group go to each of its blocks.
 PROBES = 64
+#: So many ids, 16 MB, are broadcast to leave out other texts before the shuffle.
+FEW_IDS = 2_000_000
 #: Sets in a leaf of a signature tree.
 LEAF = 32
 #: Bytes that are hashed together.
@@ -181,6 +183,9 @@ def with_partner(samples: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 def gathered(texts: DataFrame, members: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
     """Sends part of each member's set to the blocks of its hub: (id, mark, size, values, hub, label, block)."""
     homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
+    ids = members.select("id").distinct()
+    if ids.count() <= FEW_IDS:  # with more, the join below leaves them out
+        texts = texts.join(F.broadcast(ids), "id", "left_semi")
 
     def sets(batches):
         for batch in slices(batches, 200):
