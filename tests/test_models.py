@@ -54,3 +54,18 @@ def test_split_is_stable(planted):
     a = {r["row_key"] for r in M.train_test_split(planted)[1].collect()}
     b = {r["row_key"] for r in M.train_test_split(planted)[1].collect()}
     assert a == b and 400 < len(a) < 800
+
+
+def test_boosted_tells_three_classes_apart(spark):
+    # Made-up rows: the class follows from a number and a text column.
+    df = spark.range(2000).select(
+        F.col("id").cast("string").alias("row_key"), (F.col("id") * 37 % 100).alias("size"), F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("kind")
+    ).withColumn("code", F.when(F.col("kind") == "a", 20).when(F.col("size") < 50, 14).otherwise(38))
+    found = M.fit_boosted_classifier(df, ["size"], "code", ["kind"], rounds=10, depth=3).predictions.collect()
+    assert {r["row_key"] for r in found} == {r["row_key"] for r in M.train_test_split(df)[1].collect()}
+    assert {r["label"] for r in found} == {14, 20, 38} and all(r["label"] == r["prediction"] for r in found)
+
+
+def test_boosted_with_one_class(spark):
+    df = spark.range(50).select(F.col("id").cast("string").alias("row_key"), "id", F.lit(7).alias("code"))
+    assert {r["prediction"] for r in M.fit_boosted_classifier(df, ["id"], "code").predictions.collect()} == {7}
