@@ -24,7 +24,8 @@ LENGTH = 50
 GRAM = 30
 #: Bytes before an anchor at which a window that contains it can start.
 BEFORE = LENGTH - GRAM
-AROUND = BEFORE + LENGTH
+#: Bytes sent with an anchor: as many before it as behind its gram. Equal anchors have equal grams.
+AROUND = 2 * BEFORE
 #: Text that a task indexes together, and text for each bucket of anchors.
 RUN_BYTES = 8 << 20
 BUCKET_BYTES = 32 << 20
@@ -60,10 +61,14 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def runs(batches, columns: list[str]) -> Iterator[tuple]:
-    """Groups of rows: the given columns, all text as bytes, and where each text ends."""
+    """Groups of rows: the given columns, all text as bytes, and where each text ends.
+
+    The text is a column or, where whole rows were sent, a field of `row`.
+    """
     for batch in batches:
         values = [batch.column(c).to_pylist() for c in columns]
-        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
+        column = batch.column("row").field("text") if "row" in batch.schema.names else batch.column("text")
+        texts = [(t or "").encode() for t in column.to_pylist()]
         sizes = np.cumsum([0, *map(len, texts)])
         start = 0
         while start < len(texts):
@@ -147,13 +152,32 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(merge, ROWS)
 
 
+def in_smaller(ids: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Which entries share their value with an entry of a smaller id."""
+    order = np.lexsort((ids, value))
+    first = np.flatnonzero(np.diff(value[order], prepend=~value[order[:1]]))
+    lowest = np.repeat(ids[order][first], np.diff([*first, len(order)]))
+    out = np.empty(len(order), bool)
+    out[order] = ids[order] > lowest
+    return out
+
+
+def whole_hash(total: np.ndarray, anchor: np.ndarray, skip: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Equal for anchors with equal surroundings that texts cut off at equal places."""
+    return mixed(total + anchor) + mixed(skip.astype(np.uint64) * np.uint64(1000) + size.astype(np.uint64))
+
+
 def repeated_spans(rows: DataFrame, buckets: int) -> DataFrame:
     """(id, key, data): byte spans, as pairs of 32-bit integers, that smaller ids hold too.
 
-    rows also has `shared`: a list of what shared_anchors found for the row.
+    rows also has `shared`: a list of what shared_anchors found for the row. Anchors
+    whose surroundings a smaller id of the same run has are settled before sending.
     """
     columns = ["anchor", "id", "key", "at", "skip", "size", "around"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(AROUND)]
+    sizes = powers(AROUND + 1)
+    inverse = powers(AROUND + 1, pow(BASE, -1, 1 << 64))
+    offsets = np.concatenate([np.arange(BEFORE), np.arange(BEFORE) + LENGTH])
 
     def surroundings(batches):
         for (ids, keys, shared), data, ends in runs(batches, ["id", "key", "shared"]):
@@ -166,53 +190,58 @@ def repeated_spans(rows: DataFrame, buckets: int) -> DataFrame:
             at, found, owner = at[hit], found[hit], owner[hit]
             low, high = np.maximum(at - BEFORE, ends[owner]), np.minimum(at + LENGTH, ends[owner + 1])
             padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
+            around, total = np.empty((len(at), AROUND), np.uint8), np.empty(len(at), np.uint64)
             for s in range(0, len(at), 50_000):
                 part = slice(s, s + 50_000)
-                place = np.arange(AROUND) + at[part, None]
-                around = padded[place]
-                around[(place - BEFORE < low[part, None]) | (place - BEFORE >= high[part, None])] = 0
-                values = (found[part].view(np.int64), ids[owner[part]], keys[owner[part]], at[part] - ends[owner[part]], low[part] - at[part] + BEFORE, high[part] - low[part])
-                raw = pa.FixedSizeBinaryArray.from_buffers(types[-1], len(around), [None, pa.py_buffer(around.tobytes())])
-                arrays = [pa.array(v, t) for v, t in zip(values, types)] + [raw.cast(pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, columns)
-
-    sizes = powers(AROUND + 1)
-    inverse = powers(AROUND + 1, pow(BASE, -1, 1 << 64))
+                place = offsets + at[part, None]
+                inside = (place - BEFORE >= low[part, None]) & (place - BEFORE < high[part, None])
+                around[part] = np.where(inside, padded[place], 0)
+                total[part] = ((around[part] + np.uint64(1)) * sizes[:-1]).sum(1)
+            skip, size = low - at + BEFORE, high - low
+            settled = in_smaller(ids[owner], whole_hash(total, found, skip, size))
+            start = ends[owner]
+            spans = np.stack([low - start, high - start], axis=1).astype("<i4")
+            answer = by_row(ids, keys, owner[settled], spans[settled]).rename_columns(["id", "key", "settled"])
+            n = answer.num_rows
+            empty = [pa.nulls(n, t) for t in [*types[3:-1], pa.binary()]]
+            for piece in answer.to_batches():
+                yield pa.RecordBatch.from_arrays([piece["id"], *piece.columns[:2], *(e[: len(piece)] for e in empty), piece["settled"]], [*columns, "settled"])
+            rest = np.flatnonzero(~settled)
+            for s in range(0, len(rest), 50_000):
+                part = rest[s : s + 50_000]
+                values = (found[part].view(np.int64), ids[owner[part]], keys[owner[part]], (at - start)[part], skip[part], size[part])
+                raw = pa.FixedSizeBinaryArray.from_buffers(types[-1], len(part), [None, pa.py_buffer(around[part].tobytes())])
+                arrays = [pa.array(v, t) for v, t in zip(values, types)] + [raw.cast(pa.binary()), pa.nulls(len(part), pa.binary())]
+                yield pa.RecordBatch.from_arrays(arrays, [*columns, "settled"])
 
     def compare(table: pa.Table) -> pa.Table:
+        answers = table.filter(pa.compute.is_valid(table["settled"])).select(["id", "key", "settled"]).rename_columns(["id", "key", "data"])
+        table = table.filter(pa.compute.is_null(table["settled"]))
+        if not len(table):
+            return answers
         anchor, ids, keys, at, skip, size = (table[c].to_numpy() for c in columns[:-1])
         around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, AROUND)
         sums = np.zeros((len(ids), AROUND + 1), np.uint64)
-        np.cumsum((around.astype(np.uint64) + 1) * sizes[:-1], axis=1, out=sums[:, 1:])
+        np.cumsum((around + np.uint64(1)) * sizes[:-1], axis=1, out=sums[:, 1:])
         anchor = anchor.view(np.uint64)
-
-        def in_smaller(which: np.ndarray, value: np.ndarray) -> np.ndarray:
-            """Which rows share a value with a row of a smaller id."""
-            order = np.lexsort((ids[which], value))
-            first = np.flatnonzero(np.diff(value[order], prepend=~value[order[:1]]))
-            lowest = np.repeat(ids[which][order[first]], np.diff([*first, len(order)]))
-            out = np.empty(len(order), bool)
-            out[order] = ids[which][order] > lowest
-            return out
-
         everything = np.arange(len(ids))
-        whole = in_smaller(everything, mixed(sums[:, -1] + anchor) + mixed(skip.astype(np.uint64) * np.uint64(1000) + size.astype(np.uint64)))
-        whole &= size >= LENGTH
+        whole = in_smaller(ids, whole_hash(sums[:, -1], anchor, skip, size))
         starts, stops, owners = [(at - BEFORE + skip)[whole]], [(at - BEFORE + skip + size)[whole]], [everything[whole]]
-        rest = everything[~whole]
+        rest = everything[~whole]  # each settled row has an equal one of a smaller id among them
         for begin in range(BEFORE + 1):
+            # Bytes of this window outside the gram: they lie together in around.
             which = rest[(skip[rest] <= begin) & (skip[rest] + size[rest] >= begin + LENGTH)]
             if len(which):
-                value = mixed((sums[which, begin + LENGTH] - sums[which, begin]) * inverse[begin] + anchor[which])
-                hit = which[in_smaller(which, value)]
+                value = mixed((sums[which, begin + BEFORE] - sums[which, begin]) * inverse[begin] + anchor[which])
+                hit = which[in_smaller(ids[which], value)]
                 starts.append(at[hit] - BEFORE + begin)
                 stops.append(at[hit] - BEFORE + begin + LENGTH)
                 owners.append(hit)
         pairs = np.stack([np.concatenate(starts), np.concatenate(stops)], axis=1).astype("<i4")
         row = np.unique(np.stack([ids, keys]), axis=1, return_inverse=True)
-        return by_row(row[0][0], row[0][1], row[1].ravel()[np.concatenate(owners)], pairs)
+        return pa.concat_tables([answers, by_row(row[0][0], row[0][1], row[1].ravel()[np.concatenate(owners)], pairs)])
 
-    sent = rows.mapInArrow(surroundings, "anchor long, id long, key long, at int, skip int, size int, around binary")
+    sent = rows.mapInArrow(surroundings, "anchor long, id long, key long, at int, skip int, size int, around binary, settled binary")
     return sent.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInArrow(compare, ROWS)
 
 
@@ -232,7 +261,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id") -> DataFrame
     buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
     gathered = lambda found, name: found.groupBy("id", "key").agg(F.collect_list("data").alias(name))
     texts = rows.select("id", "key", "text")
-    marked = texts.join(gathered(shared_anchors(texts, buckets), "shared"), ["id", "key"])
+    # Both joins send the same columns of rows, so Spark shuffles the texts once for both.
+    sent = rows.select("id", "key", "row")
+    marked = sent.join(gathered(shared_anchors(texts, buckets), "shared"), ["id", "key"])
     found = gathered(repeated_spans(marked, buckets), "found")
 
     def unite(batches):
@@ -250,7 +281,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id") -> DataFrame
 
     united = found.mapInArrow(unite, "id long, key long, spans array<struct<start:int,end:int>>")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return rows.join(united, ["id", "key"], "left").select("row.*", F.coalesce("spans", none).alias("spans"))
+    return sent.join(united, ["id", "key"], "left").select("row.*", F.coalesce("spans", none).alias("spans"))
 
 
 def kept_bytes(text: str | None, spans: list) -> bytes:
