@@ -70,6 +70,37 @@ def violation_code_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def violation_code_variant_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-ticket features without vehicle and sign details: place, weekday, time of day and make."""
+    return FE.violation_code_variant_features(common.cleaned_tickets(spark, folder))
+
+
+VIOLATION_CODE_VARIANT_FEATURES_SQL = f"""
+WITH {CONVERTED_CTE}, {CLEANED_ALL_CTE}, {CLEANED_CTE},
+f AS (SELECT summons_number, violation_county AS borough, violation_precinct AS precinct, street_name,
+             CAST(isodow(issue_date) - 1 AS INTEGER) AS day_of_week,
+             CASE WHEN hour(issue_date) BETWEEN 6 AND 11 THEN 'morning' WHEN hour(issue_date) BETWEEN 12 AND 17 THEN 'afternoon'
+                  WHEN hour(issue_date) >= 18 THEN 'evening' ELSE 'night' END AS time_of_day,
+             vehicle_make, violation_code
+      FROM cleaned)
+SELECT * FROM f WHERE borough IS NOT NULL AND precinct IS NOT NULL AND street_name IS NOT NULL AND day_of_week IS NOT NULL
+                  AND vehicle_make IS NOT NULL AND violation_code IS NOT NULL
+"""
+
+
+def high_ticket_citywide_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with more tickets in the whole city than the median day, by weekday and month."""
+    return FE.high_ticket_citywide_features(common.cleaned_tickets(spark, folder))
+
+
+HIGH_TICKET_CITYWIDE_FEATURES_SQL = f"""
+WITH {CONVERTED_CTE}, {CLEANED_ALL_CTE}, {CLEANED_CTE},
+d AS (SELECT issue_day, count(*) AS n FROM cleaned WHERE issue_day IS NOT NULL GROUP BY ALL)
+SELECT issue_day, CAST(isodow(issue_day) - 1 AS INTEGER) AS day_of_week, CAST(month(issue_day) AS INTEGER) AS month,
+       CAST(n > (SELECT median(n) FROM d) AS INTEGER) AS high_ticket_day FROM d
+"""
+
+
 def _high_ticket_input(spark, folder):
     feats = high_ticket_features(spark, folder)
     return feats.withColumn("row_key", F.concat_ws("|", "borough", F.col("issue_day").cast("string")))

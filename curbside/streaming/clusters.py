@@ -160,21 +160,36 @@ def monthly_cell_weights(points: DataFrame, eps: float = EPS, fade: float = FADE
     )
 
 
-def density_cluster_report(points: DataFrame, eps: float = EPS, mu: float = MU) -> DataFrame:
-    """Per month of the stream: core micro-clusters and density clusters at its end.
+def core_cells_by_month(cells: DataFrame, last_day, mu: float = MU, fade: float = FADE_PER_DAY) -> DataFrame:
+    """Core cells at each month's end up to `last_day`, from rows of months with points.
 
-    A cell with no point in a month keeps its faded weight from earlier
-    months only in the months in which it received points; months where the
-    cell is silent are not re-evaluated, as in a stream that reports when
-    records arrive.
+    A cell without new points stays a core until its faded weight is below `mu`,
+    so a row is repeated only for the months in which it still counts.
     """
+    following = F.lead("month_last_day").over(Window.partitionBy("cell_i", "cell_j").orderBy("month_last_day"))
+    faded = F.date_add("month_last_day", F.ceil(F.log2(F.col("weight") / mu) / fade).cast("int"))
+    until = F.least(F.coalesce(F.add_months(following, -1), F.lit(last_day).cast("date")), faded)
+    months = F.sequence(F.trunc("month_last_day", "month"), F.trunc(F.greatest("until", "month_last_day"), "month"), F.expr("INTERVAL 1 MONTH"))
+    rows = cells.withColumn("until", until).where(F.col("weight") >= mu)
+    rows = rows.withColumn("day", F.explode(months)).withColumn("day", F.last_day("day"))
+    weight = F.col("weight") * F.pow(F.lit(2.0), -fade * F.datediff("day", "month_last_day"))
+    return rows.select("cell_i", "cell_j", F.col("day").alias("month_last_day"), weight.alias("weight"), "center_lat", "center_lon").where(
+        F.col("weight") >= mu
+    )
+
+
+def density_cluster_report(points: DataFrame, eps: float = EPS, mu: float = MU) -> DataFrame:
+    """Core micro-clusters and density clusters at the end of every month, from
+    the first month with points to the last."""
     cells = monthly_cell_weights(points, eps)
-    cores = cells.where(F.col("weight") >= mu)
+    span = cells.agg(F.min("month_last_day").alias("low"), F.max("month_last_day").alias("high"))
+    cores = core_cells_by_month(cells, span.first()["high"], mu)
     labels = connected_labels(cores, eps, keys=["month_last_day"])
     per_month = labels.groupBy("month_last_day").agg(
         F.count(F.lit(1)).alias("n_core_cells"), F.count_distinct("label").alias("n_clusters")
     )
-    months = cells.select("month_last_day").distinct()
+    every = F.sequence(F.trunc("low", "month"), F.trunc("high", "month"), F.expr("INTERVAL 1 MONTH"))
+    months = span.select(F.explode(every).alias("day")).select(F.last_day("day").alias("month_last_day"))
     return months.join(per_month, "month_last_day", "left").select(
         F.col("month_last_day").alias("report_day"),
         F.coalesce("n_core_cells", F.lit(0)).cast("bigint").alias("n_core_cells"),
@@ -184,7 +199,9 @@ def density_cluster_report(points: DataFrame, eps: float = EPS, mu: float = MU)
 
 def label_recent_points(points: DataFrame, n: int = 100_000, eps: float = EPS) -> DataFrame:
     """The latest `n` points by arrival, each with the cluster of the nearest
-    core micro-cluster centre within 2 * eps, or -1 (noise)."""
+    core micro-cluster centre within 2 * eps, or -1 (noise).
+
+    The cluster depends on the place alone, so places are labelled, not records."""
     cells = micro_clusters(points, eps)
     cores = cells.where(F.col("kind") == "core")
     labels = connected_labels(cores, eps)
@@ -197,15 +214,16 @@ def label_recent_points(points: DataFrame, n: int = 100_000, eps: float = EPS) -
     recent = smallest_n(points, latest_first, n, tiebreak=["summons_number"])
     ci, cj = _cell(eps)
     offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in range(-2, 3) for b in range(-2, 3)])
-    probes = recent.select("*", ci.alias("_pi"), cj.alias("_pj"), F.explode(offsets).alias("_o")).select(
-        "summons_number", "msg_time", "issue_ts", "latitude", "longitude",
+    places = points.select("latitude", "longitude").distinct()
+    probes = places.select("*", ci.alias("_pi"), cj.alias("_pj"), F.explode(offsets).alias("_o")).select(
+        "latitude", "longitude",
         (F.col("_pi") + F.col("_o.di")).alias("cell_i"), (F.col("_pj") + F.col("_o.dj")).alias("cell_j"),
     )
     near = probes.join(centres, ["cell_i", "cell_j"], "inner").withColumn(
         "_d2", F.pow(F.col("latitude") - F.col("c_lat"), 2) + F.pow(F.col("longitude") - F.col("c_lon"), 2)
     ).where(F.col("_d2") <= (2 * eps) ** 2)
-    best = near.groupBy("summons_number", "msg_time").agg(F.min_by("cluster", F.struct("_d2", "cluster")).alias("cluster"))
-    return recent.join(best, ["summons_number", "msg_time"], "left").select(
+    best = near.groupBy("latitude", "longitude").agg(F.min_by("cluster", F.struct("_d2", "cluster")).alias("cluster"))
+    return recent.join(best, ["latitude", "longitude"], "left").select(
         "summons_number", "msg_time", "issue_ts", "latitude", "longitude",
         F.coalesce(F.col("cluster"), F.lit(NOISE)).cast("bigint").alias("cluster"),
     )

@@ -13,7 +13,7 @@ def test_pipeline_writes_tables(spark, data_root, scratch):
     assert years and all(p.split("=")[1].isdigit() for p in years)
     assert spark.read.parquet(result["converted"]).count() == common.raw_tickets(spark, folder).count()
     assert spark.read.parquet(result["clean"]).count() == common.cleaned_tickets(spark, folder).count()
-    assert [j["join"] for j in result["joins"]] == ["events", "weather", "schools", "businesses", "attractions"]
+    assert [j["join"] for j in result["joins"]] == ["weather", "schools", "businesses", "attractions", "events"]
     assert all(j["rows_out"] >= j["rows_in"] for j in result["joins"])
     enriched = spark.read.parquet(f"{scratch}/tickets_enriched/enriched")
     assert "tourist_spot" in enriched.columns
