@@ -50,8 +50,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs all texts into sequences that hold the corpus's mixture of sources."""
-    return packing.packed_pieces(docs)
+    """Packs all texts into sequences that hold the corpus's mixture of sources.
+
+    Each piece has its tokens and a checksum of them.
+    """
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
