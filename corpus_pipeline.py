@@ -15,8 +15,14 @@ def counted(documents: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told; those without any letter go."""
-    found = language.identify_languages(docs.withColumn("row", F.struct("*")).select("row", "text"), language.learn_languages(docs))
+    """Keeps documents whose language can be told; those without any letter go.
+
+    Without labels to learn languages from, every document with a letter stays.
+    """
+    model = language.learn_languages(docs) if "lang" in docs.columns else None
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(docs.withColumn("row", F.struct("*")).select("row", "text"), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -15,3 +15,11 @@ def test_packed_pieces_hold_the_tokens(spark):
         for doc, ids in zip(batch.column("doc_id").to_pylist(), encoded):
             pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == doc)
             assert np.frombuffer(b"".join(data for _, data in pieces), "<u4").tolist() == [*ids, 0]
+
+
+def test_documents_without_labels_stay(spark):
+    rows = [(1, "some words here", None), (2, "слова", None), (3, " 12 !?", None), (4, None, "en"), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for frame in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.known_language(spark, frame, "")
+        assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
