@@ -98,8 +98,9 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
         for (ids, keys), data, ends in runs(batches, ["id", "key"]):
             ids, keys = np.array(ids, np.int64), np.array(keys, np.int64)
             at, found = anchors(data, ends)
-            owner = np.searchsorted(ends, at, "right") - 1
-            order = np.lexsort((ids[owner], found))
+            (ids, keys), row = np.unique([ids, keys], axis=1, return_inverse=True)  # by id; equal rows count once
+            owner = row.ravel()[np.searchsorted(ends, at, "right") - 1]
+            order = np.lexsort((owner, found))
             owner, found = owner[order], found[order]
             first = np.flatnonzero(np.diff(found, prepend=np.uint64(0)))
             group = np.repeat(np.arange(len(first)), np.diff([*first, len(found)]))
@@ -109,8 +110,9 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
             answer = by_row(ids, keys, owner[here], (found[here] & np.uint64(0xFFFFFFFF)).astype("<u4"))
             n = answer.num_rows
             yield from answer.append_column("bucket", pa.array(np.arange(n) % buckets, pa.int32())).append_column("run", pa.nulls(n, pa.binary())).to_batches()
-            # One entry for each anchor: its smallest id here.
-            found, owner = found[first], owner[first]
+            # One entry for each anchor, with its smallest id here; if only that id has it, one for each of its texts.
+            sent = np.union1d(first, np.flatnonzero(~here & (np.diff(owner, prepend=-1) != 0)))
+            found, owner = found[sent], owner[sent]
             bucket = (found >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))

@@ -33,6 +33,14 @@ def test_documents_like_a_table_of_all_windows(spark, sf001):
     assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)) == expected(rows)
 
 
+def test_texts_of_one_id_all_repeat_an_earlier_document(spark):
+    passage = "a passage that one earlier document and several others hold"
+    rows = [(1, passage), *((i, f"{i} has no part in it") for i in (2, 3, 4))]
+    rows += [(i, f"{n} {passage} {n}") for i in (None, 7) for n in range(4)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), "doc_id long, text string")  # each id's texts in one task
+    assert found(frame) == expected(rows)
+
+
 def test_short_matches_low_variety_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(repeats, "RUN_BYTES", 3000)
     rng = random.Random(4)
