@@ -30,8 +30,8 @@ BITS = 2048
 BLOCK_SHINGLES = 4_000_000
 #: About so many sets of a larger group go to each of its blocks.
 PROBES = 64
-#: So many ids, 16 MB, are broadcast to leave out other texts before the shuffle.
-FEW_IDS = 2_000_000
+#: So many row keys, 16 MB, are broadcast to leave out other texts before the shuffle.
+FEW_ROWS = 2_000_000
 #: Sets in a leaf of a signature tree.
 LEAF = 32
 #: Bytes that are hashed together.
@@ -181,31 +181,31 @@ def with_partner(samples: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 
 
 def gathered(texts: DataFrame, members: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
-    """Sends part of each member's set to the blocks of its hub: (id, mark, size, values, hub, label, block)."""
-    homes = members.groupBy("id", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
-    ids = members.select("id").distinct()
-    if ids.count() <= FEW_IDS:  # with more, the join below leaves them out
-        texts = texts.join(F.broadcast(ids), "id", "left_semi")
+    """Sends part of each member's set to the blocks of its hub: (row, mark, size, values, hub, label, block)."""
+    homes = members.groupBy("row", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
+    keys = members.select("row").distinct()
+    if keys.count() <= FEW_ROWS:  # with more, the join below leaves them out
+        texts = texts.join(F.broadcast(keys), "row", "left_semi")
 
     def sets(batches):
+        seen = set()  # equal rows within a task give their set once
         for batch in slices(batches, 200):
+            batch = batch.filter(pa.array([not (m in seen or seen.add(m)) for m in batch.column("mark").to_pylist()], pa.bool_()))
             values = shingles(batch.column("text").to_pylist())
-            # An id can have several texts: only the one that the mark stands for counts.
-            right = [len(v) > 0 and set_id(v) == m for v, m in zip(values, batch.column("mark").to_pylist())]
-            data = pa.array([part(v).tobytes() if r else None for v, r in zip(values, right)], pa.binary())
-            columns = [batch.column("id"), batch.column("mark"), batch.column("homes"), pa.array(list(map(len, values)), pa.int64()), data]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "mark", "homes", "size", "values"]).filter(data.is_valid())
-
-    schema = f"id long, mark long, homes {homes.schema['homes'].dataType.simpleString()}, size long, values binary"
-    sent = texts.join(homes, "id").select("id", "mark", "homes", "text").mapInArrow(sets, schema)
-    sent = sent.withColumn("home", F.explode("homes")).select("id", "mark", "size", "values", "home.*")
+            data = pa.array([part(v).tobytes() for v in values], pa.binary())
+            columns = [batch.column("row"), batch.column("mark"), batch.column("homes"), pa.array(list(map(len, values)), pa.int64()), data]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "mark", "homes", "size", "values"])
+
+    schema = f"row long, mark long, homes {homes.schema['homes'].dataType.simpleString()}, size long, values binary"
+    sent = texts.join(homes, "row").select("row", "mark", "homes", "text").mapInArrow(sets, schema)
+    sent = sent.withColumn("home", F.explode("homes")).select("row", "mark", "size", "values", "home.*")
     return sent.withColumn("block", F.explode("blocks")).drop("blocks").groupBy("hub", "block")
 
 
 def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between the marks of similar sets that meet in a group.
 
-    members has (id, mark, label, hub, blocks): one task compares the sets of one
+    members has (row, mark, label, hub, blocks): one task compares the sets of one
     block. Samples go first, and only sets that may have a partner follow whole.
     """
 
@@ -216,7 +216,7 @@ def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     def screen(table: pa.Table) -> pa.Table:
         table, samples = distinct_sets(table, np.uint32)
         found = with_partner(samples, table["size"].to_numpy())
-        return table.select(["id", "mark", "label", "hub", "block"]).filter(pa.array(found))
+        return table.select(["row", "mark", "label", "hub", "block"]).filter(pa.array(found))
 
     def compare(table: pa.Table) -> pa.Table:
         table, values = distinct_sets(table, np.uint64)
@@ -228,7 +228,7 @@ def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
         """32 bits of each hash in the lowest quarter of all."""
         return (values[: np.searchsorted(values, np.uint64(1 << 62))] >> np.uint64(30)).astype(np.uint32)
 
-    near = gathered(texts, members, sample).applyInArrow(screen, "id long, mark long, label long, hub long, block string")
+    near = gathered(texts, members, sample).applyInArrow(screen, "row long, mark long, label long, hub long, block string")
     near = stored(near.withColumn("blocks", F.array("block")), "near")
     return gathered(texts, near, np.asarray).applyInArrow(compare, "a long, b long")
 
@@ -244,8 +244,8 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
 
     Two texts link if their shingle sets have a Jaccard similarity of NEED / OF or
     more. component_id is the smallest id reachable by links; a text without words
-    links with nothing. Equal sets are compared once. Null ids stay null, and their
-    texts join others only as texts.
+    links with nothing. Equal sets are compared once. Null ids stay null: their
+    texts link others, but never name a component.
 
     Of the sets that share a key, the one with the smallest mark is their hub, and
     similar sets have a hub in common. A hub's group is compared in one task up to
@@ -253,7 +253,8 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
     that tie the blocks together. Only groups that still hold several components
     are then compared in full, each block with each.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), "text")
+    # Texts are found again by a key of id and text: an id can be null or have several texts.
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(F.col(id_column).cast("long"), "text").alias("row"), "text")
     common = common_shingles(texts)
     ranks = np.argsort(common)
     ordered = common[ranks]
@@ -279,12 +280,12 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
             marks = [set_id(v) if len(v) else None for v in values]
             first = [None if m in seen or seen.add(m) else rare_first(v).view(np.int64) for m, v in zip(marks, values)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(marks, pa.int64()), pa.array([len(v) for v in values], pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                ["id", "mark", "n_shingles", "keys"],
+                [batch.column("id"), batch.column("row"), pa.array(marks, pa.int64()), pa.array([len(v) for v in values], pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                ["id", "row", "mark", "n_shingles", "keys"],
             )
 
-    described = stored(texts.mapInArrow(describe, "id long, mark long, n_shingles long, keys array<long>"), "shingles")
-    marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"))
+    described = stored(texts.mapInArrow(describe, "id long, row long, mark long, n_shingles long, keys array<long>"), "shingles")
+    marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"))
     keys = described.select("mark", F.explode("keys").alias("key"))
     hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"))
     pairs = keys.join(hubs, "key").where("hub <> mark").select("hub", "mark").distinct()

@@ -50,3 +50,11 @@ def test_an_id_with_several_texts(spark):
     rows = [(1, "another short text of seven words"), (1, long), (2, long + " end"), (3, "a b c d e f")]
     found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
+def test_texts_without_ids_link_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = lambda *places: " ".join("x" if i in places else w for i, w in enumerate(words))
+    rows = [(1, changed()), (None, changed(10, 30)), (None, changed(10, 30)), (3, changed(10, 30, 50, 70)), (4, "a b c d e f")]
+    found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 1), (1, 1), (3, 1), (4, 4)]
