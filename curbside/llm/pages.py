@@ -7,6 +7,7 @@ whole page in view. It learns from pages whose markup names its own parts.
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from html import unescape
@@ -164,25 +165,47 @@ class BlockLabeller:
         return out
 
 
-def learn_blocks(pages: DataFrame, sample: int = 256) -> BlockLabeller:
-    """Learns from `sample` pages, chosen by a hash, whose elements name their parts."""
-    chosen = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample).collect()
-    parsed = [p for row in chosen if (p := blocks(row.html)) and any(MAIN & set(path) for path, _, _ in p)]
+def learn_blocks(pages: DataFrame, sample: int = 256) -> BlockLabeller | None:
+    """Learns from `sample` distinct pages, chosen by a hash, whose elements name a main part; None if no page has one."""
+    hashed = pages.where("html is not null").select(F.xxhash64("html").alias("hash"), "html")
+
+    def lowest(batches):
+        """The lowest hashes of a task's fitting pages: only pages that could be among them are parsed."""
+        heap, kept = [], set()
+        for batch in batches:
+            hashes = batch.column("hash").to_pylist()
+            for i, h in enumerate(hashes):
+                if h in kept or (len(heap) == sample and h > -heap[0]):
+                    continue
+                if any(MAIN & set(path) for path, _, _ in blocks(batch.column("html")[i].as_py())):
+                    kept.add(h)
+                    heapq.heappush(heap, -h)
+                    if len(heap) > sample:
+                        kept.remove(-heapq.heappop(heap))
+        yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], ["hash"])
+
+    chosen = [row.hash for row in hashed.mapInArrow(lowest, "hash long").distinct().orderBy("hash").limit(sample).collect()]
+    if not chosen:
+        return None
+    rows = hashed.where(F.col("hash").isin(chosen)).distinct().orderBy("hash").collect()
+    parsed = [blocks(row.html) for row in rows]
     labels = [np.array([bool(MAIN & set(path)) and not ASIDE & set(path) for path, _, _ in p], float) for p in parsed]
-    return BlockLabeller().train([features(p) for p in parsed], labels) if parsed else BlockLabeller()
+    return BlockLabeller().train([features(p) for p in parsed], labels)
 
 
-def extract_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
+def extract_text(pages: DataFrame, labeller: BlockLabeller | None) -> DataFrame:
     """Adds `text`: the main blocks of column html in page order, joined by blank lines.
 
-    A text column in the input is replaced. Null and empty pages have empty text.
+    Without a labeller, all blocks are main but those in parts that the markup names
+    as something else. A text column in the input is replaced. Null and empty pages
+    have empty text.
     """
     pages = pages.drop("text")
 
     def run(batches):
         for batch in (b.slice(start, 256) for b in batches for start in range(0, b.num_rows, 256)):
             parsed = [blocks(h) for h in batch.column("html").to_pylist()]
-            main = labeller.label([features(p) for p in parsed])
+            main = labeller.label([features(p) for p in parsed]) if labeller else [[not ASIDE & set(path) for path, _, _ in p] for p in parsed]
             texts = ["\n\n".join(text for (_, text, _), keep in zip(p, m) if keep) for p, m in zip(parsed, main)]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 

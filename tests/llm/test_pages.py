@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from curbside.llm.pages import BlockLabeller, blocks, extract_text, gradient, page_texts, read
+from curbside.llm.pages import BlockLabeller, blocks, extract_text, gradient, learn_blocks, page_texts, read
 
 
 def article(page):
@@ -41,3 +41,19 @@ def test_odd_pages(spark):
     frame = spark.createDataFrame([(1, None, 1), (2, "", 1), (2, "", 1)], "page_id long, html string, text int")
     assert [r.text for r in extract_text(frame, BlockLabeller()).collect()] == ["", "", ""]
     assert extract_text(frame.limit(0), BlockLabeller()).count() == 0
+
+
+def test_learns_from_distinct_pages_that_name_a_main_part(spark):
+    copies = [("<div><p>no part has a name</p></div>",)] * 400
+    named = [(f"<nav><a>Home {i}</a></nav><article><p>The story number {i} is told here</p></article><footer>Imprint {i}</footer>",) for i in range(40)]
+    pages = spark.createDataFrame([*copies, *named, *named, (None,)], "html string")
+    for sample in (3, 256):
+        alone = learn_blocks(spark.createDataFrame(named, "html string"), sample)
+        assert all((a == b).all() for a, b in zip(learn_blocks(pages, sample).weights, alone.weights))
+    assert {r.text for r in extract_text(spark.createDataFrame(named, "html string"), learn_blocks(pages)).collect()} == {f"The story number {i} is told here" for i in range(40)}
+
+
+def test_no_page_names_a_main_part(spark):
+    pages = spark.createDataFrame([("<div class='menu'>Home</div><div><p>A text</p><p>and more</p></div>",), (None,)], "html string")
+    assert learn_blocks(pages) is None
+    assert [r.text for r in extract_text(pages, None).collect()] == ["A text\n\nand more", ""]
