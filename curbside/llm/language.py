@@ -10,6 +10,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,26 @@ SCRIPT_SHARE = 0.01
 WORD_LIMIT = 6.0
 #: Cost of a switch: about three clear words.
 SWITCH = 16.0
+#: Longer runs of letters are no single words, but clauses in scripts without spaces.
+LONGEST = 40
 
 
 def script(word: str) -> str:
     return SCRIPTS[bisect_right(SCRIPT_STARTS, ord(word[0])) - 1][1]
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in order; runs of letters over LONGEST are cut at changes of script and into pieces up to LONGEST."""
+    found = WORD.findall(text)
+    if max(map(len, found), default=0) <= LONGEST:
+        return found
+    out = []
+    for run in found:
+        parts = ["".join(part) for _, part in groupby(run, script)] if len(run) > LONGEST else [run]
+        out += [part[i : i + LONGEST] for part in parts for i in range(0, len(part), LONGEST)]
+    return out
+
+
 def slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of one to four characters and whole words: (slot, word number), by word.
 
@@ -80,8 +95,7 @@ class LanguageModel:
 
     def _score(self, words: list[str]) -> np.ndarray:
         """Log-odds of each language against the best one, from 0 down to -WORD_LIMIT."""
-        # Longer runs of letters are no natural words; their ends say enough.
-        slot, owner = slots([w if len(w) <= 40 else w[:20] + w[-20:] for w in words])
+        slot, owner = slots(words)
         first = np.flatnonzero(np.diff(owner, prepend=-1))
         score = np.add.reduceat(self.weights[slot], first) / np.sqrt(np.bincount(owner))[:, None]
         fits = {name: np.array([name in s for s in self.scripts]) for _, name in SCRIPTS}
@@ -127,7 +141,7 @@ class LanguageModel:
     def identify(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
         """For each text the language of most letters, a score from 0 to 1, and labelled spans in code points."""
         # Lower case may change a text's length, so words are found before.
-        found = [WORD.findall(t or "") for t in texts]
+        found = [words_of(t or "") for t in texts]
         scores = self.words([w.lower() for words in found for w in words])
         out, at = [], 0
         for text, words in zip(texts, found):
@@ -143,8 +157,12 @@ class LanguageModel:
         total = scores[path == main].sum(0)
         sure = 1 / float(np.exp(np.minimum(total - total[main], 700)).sum())
         changes = np.flatnonzero(np.diff(path)) + 1
-        places = [m.span() for m in WORD.finditer(text)] if len(changes) else None
-        if places:
+        if len(changes):
+            places, end = [], 0
+            for word in words:
+                start = text.index(word, end)
+                end = start + len(word)
+                places.append((start, end))
             first, last = [0, *changes.tolist()], [*(changes - 1).tolist(), len(path) - 1]
             spans = [{"start": places[a][0], "end": places[b][1], "lang": self.languages[path[a]]} for a, b in zip(first, last)]
         else:
@@ -172,7 +190,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 4000) -> LanguageMo
         for batch in batches:
             words: dict[str, Counter] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                words.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(words_of(text.lower()))
             for lang, found in words.items():
                 if not found:
                     continue

@@ -1,6 +1,6 @@
 import numpy as np
 
-from curbside.llm.language import SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script
+from curbside.llm.language import SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script, words_of
 
 
 def test_held_out_documents(spark, sf001):
@@ -38,3 +38,13 @@ def test_no_labels_and_no_rows(spark):
     assert learn_languages(empty) is None
     assert identify_languages(empty, None).count() == 0
     assert identify_languages(spark.createDataFrame([("some text",)], "text string"), None).first().lang_pred == "und"
+
+
+def test_long_runs_of_letters_count_whole(spark):
+    english, russian = "the cat sat on the mat and the dog was there with them", "кошка сидела на ковре и собака была там вместе с ними"
+    model = learn_languages(spark.createDataFrame([(english, "en"), (russian, "ru")], "text string, lang string"))
+    side, middle = "thecatsatonthemat" * 8, "кошкасиделанаковре" * 20
+    text = f"1 {side}{middle}{side} 2"
+    assert "".join(words_of(text)) == side + middle + side and max(map(len, words_of(text))) <= 40
+    lang, _, spans = model.identify([text])[0]
+    assert lang == "ru" and [(text[s["start"] : s["end"]], s["lang"]) for s in spans] == [(side, "en"), (middle, "ru"), (side, "en")]
