@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ from curbside.session import scratch_path
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -21,10 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes df to a new table under the shared checkpoint folder and reads it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never makes earlier work run again.
+    executor never makes earlier work run again. The shuffle files of the write
+    are released at its end, since nothing reads them again.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(RELEASE_SHUFFLES, "false")
+    conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -37,6 +46,17 @@ def row_hash(df: DataFrame, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def finite(column: str) -> Column:
+    """Whether an array is not null and holds no null or non-finite component."""
+    odd = F.exists(column, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.col(column).isNotNull() & ~odd
+
+
+def matrix_of(column: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long lists without nulls as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph.
 
