@@ -24,7 +24,7 @@ BLOCK_BYTES = 2**26
 #: The graph is done once a round renews no more than this share of it.
 SETTLED = 0.3
 #: Best vectors that a search keeps and follows.
-BEAM = 96
+BEAM = 160
 
 
 def padded(column: pa.Array, width: int) -> np.ndarray:
