@@ -1,5 +1,4 @@
-"""Stream jobs over the ticket message table, as batch plans with the same
-results a checkpointed streaming run produces when messages arrive in order.
+"""Stream jobs over the ticket message table, which is read as a stream.
 
 Each job takes a SparkSession and the folder of city tables and returns a
 DataFrame. `*_SQL` constants are DuckDB reference queries for the tests.
@@ -18,47 +17,50 @@ from curbside.operators.geo import street_centroids
 from curbside.plans import common
 from curbside.session import scratch_path
 from curbside.sources.tables import read_table
-from curbside.streaming import clusters, reports
-from curbside.streaming.daily_counts import daily_counts_from_messages, message_drop_counts, quarantine
+from curbside.streaming import clusters, ledger, reports
+from curbside.streaming.daily_counts import QUARANTINE_SCHEMA, start_quarantine_stream
+from curbside.streaming.ledger import start_ledger
 from curbside.streaming.records import RECORD_TEXT_FIELDS, encode_records
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ticket_messages")
+def message_source(folder: str) -> str:
+    """The message table as a pattern: a streaming source takes a single file only that way."""
+    return f"{folder.rstrip('/')}/ticket_messages[.]parquet"
+
+
+def run_ledger(spark: SparkSession, folder: str, *steps) -> str:
+    """Reads the message table as a stream to its end into a new store and returns the store's path."""
+    store = scratch_path(spark, "ticket-stream")
+    start_ledger(spark, message_source(folder), store, f"{store}/checkpoint", steps).awaitTermination()
+    return store
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_counts_from_messages(_messages(spark, folder))
+    return ledger.daily_counts(spark, run_ledger(spark, folder))
 
 
 def stream_quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine(_messages(spark, folder))
+    """Messages that cannot be used, with the reason, as the stream sets them aside."""
+    sink = scratch_path(spark, "quarantine")
+    start_quarantine_stream(spark, message_source(folder), sink, f"{sink}-checkpoint").awaitTermination()
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(sink)
 
 
 def stream_message_drop_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages read, and those dropped as invalid, late or duplicate."""
-    return message_drop_counts(_messages(spark, folder))
-
-
-def stored_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily counts written once to a new table under the checkpoint
-    folder and read back, so reports that read them several times compute
-    them once and start from a short lineage."""
-    path = scratch_path(spark, "daily-counts")
-    stream_daily_counts(spark, folder).write.parquet(path)
-    return spark.read.parquet(path)
+    return ledger.message_counts(spark, run_ledger(spark, folder))
 
 
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_totals(stream_daily_counts(spark, folder))
+    return ledger.running_totals(spark, run_ledger(spark, folder, ledger.keep_periods))
 
 
 def stream_running_moments(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_moments(stream_daily_counts(spark, folder))
+    return reports.moments_of_parts(ledger.month_tables(spark, run_ledger(spark, folder, ledger.keep_periods))[0])
 
 
 def stream_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_report(stored_daily_counts(spark, folder))
+    return ledger.monthly_report(spark, run_ledger(spark, folder, ledger.keep_periods))
 
 
 def stream_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,23 +68,30 @@ def stream_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lifetime_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lifetime_report(stored_daily_counts(spark, folder))
+    return reports.lifetime_report(ledger.month_tables(spark, run_ledger(spark, folder, ledger.keep_periods))[1])
 
 
 def stream_top_streets(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_streets(stream_monthly_report(spark, folder))
 
 
+def stream_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all tickets that the stream counts."""
+    return clusters.usable_points(ledger.accepted_records(spark, run_ledger(spark, folder)))
+
+
 def stream_micro_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.micro_clusters(clusters.stream_points(_messages(spark, folder)))
+    """Density cells as the stream leaves them; cells that have faded away are gone."""
+    store = run_ledger(spark, folder, clusters.keep_cells)
+    return clusters.live_cells(spark, store, ledger.last_batch(spark, store))
 
 
 def stream_density_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.density_cluster_report(clusters.stream_points(_messages(spark, folder)))
+    return clusters.density_cluster_report(stream_points(spark, folder))
 
 
 def label_recent_points(spark: SparkSession, folder: str) -> DataFrame:
-    return clusters.label_recent_points(clusters.stream_points(_messages(spark, folder)), n=100_000)
+    return clusters.label_recent_points(stream_points(spark, folder), n=100_000)
 
 
 def publish_ticket_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +120,7 @@ def publish_ticket_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 _DUCK_SCHEMA = json.dumps({"summons_number": "BIGINT", **{f: "VARCHAR" for f in RECORD_TEXT_FIELDS}})
 
-_VALID_CTE = f"""
+COUNTED_RECORDS_CTE = f"""
 m AS (SELECT *, CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' ELSE false END AS is_obj FROM ticket_messages),
 d AS (SELECT msg_key, topic_partition, msg_offset, msg_time,
              CASE WHEN is_obj THEN json_transform(msg_value, '{_DUCK_SCHEMA}') END AS r
@@ -135,15 +144,15 @@ s AS (SELECT 'all' AS scope, 'all' AS scope_key, CAST(issue_ts AS DATE) AS day F
                 WHERE r.street_code NOT IN ('None', 'nan')),
 daily AS (SELECT scope, scope_key, day, count(*) AS n FROM s GROUP BY ALL)"""
 
-STREAM_DAILY_COUNTS_SQL = f"WITH {_VALID_CTE} SELECT * FROM daily"
+STREAM_DAILY_COUNTS_SQL = f"WITH {COUNTED_RECORDS_CTE} SELECT * FROM daily"
 
-STREAM_RUNNING_TOTALS_SQL = f"WITH {_VALID_CTE} SELECT scope, scope_key, CAST(sum(n) AS BIGINT) AS total FROM daily GROUP BY ALL"
+STREAM_RUNNING_TOTALS_SQL = f"WITH {COUNTED_RECORDS_CTE} SELECT scope, scope_key, CAST(sum(n) AS BIGINT) AS total FROM daily GROUP BY ALL"
 
-STREAM_RUNNING_MOMENTS_SQL = f"""WITH {_VALID_CTE}
+STREAM_RUNNING_MOMENTS_SQL = f"""WITH {COUNTED_RECORDS_CTE}
 SELECT scope, scope_key, count(n) AS count, CAST(sum(n) AS BIGINT) AS sum, avg(n) AS mean, stddev_pop(n) AS std,
        min(n) AS min, max(n) AS max FROM daily GROUP BY ALL"""
 
-_MONTHLY_CTE = f"""{_VALID_CTE},
+_MONTHLY_CTE = f"""{COUNTED_RECORDS_CTE},
 obs AS (SELECT DISTINCT day FROM daily WHERE scope = 'all'),
 firsts AS (SELECT scope, scope_key, min(day) AS first_day FROM daily GROUP BY ALL),
 grid AS (SELECT f.scope, f.scope_key, o.day, COALESCE(d.n, 0) AS n FROM firsts f JOIN obs o ON o.day >= f.first_day
@@ -159,7 +168,7 @@ y AS (SELECT scope, scope_key, CAST(year(month) AS INTEGER) AS year, count(sum)
              avg(sum) AS mean, stddev_pop(sum) AS std, min(sum) AS min, max(sum) AS max FROM monthly_total GROUP BY ALL)
 SELECT *, CAST(sum(sum) OVER (PARTITION BY scope, scope_key ORDER BY year) AS BIGINT) AS total_so_far FROM y"""
 
-STREAM_LIFETIME_REPORT_SQL = f"""WITH {_VALID_CTE},
+STREAM_LIFETIME_REPORT_SQL = f"""WITH {COUNTED_RECORDS_CTE},
 c AS (SELECT day, n FROM daily WHERE scope = 'all'),
 mo AS (SELECT date_trunc('month', day) AS p, CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY ALL),
 yr AS (SELECT year(day) AS p, CAST(sum(n) AS BIGINT) AS n FROM c GROUP BY ALL)
@@ -185,7 +194,7 @@ WHERE r.summons_number IS NULL OR r.street_code IS NULL OR NOT COALESCE(
   AND try_strptime(r.issue_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
 """
 
-STREAM_MESSAGE_DROP_COUNTS_SQL = f"""WITH {_VALID_CTE}
+STREAM_MESSAGE_DROP_COUNTS_SQL = f"""WITH {COUNTED_RECORDS_CTE}
 SELECT (SELECT count(*) FROM ticket_messages) AS messages,
        (SELECT count(*) FROM ticket_messages) - (SELECT count(*) FROM v) AS invalid,
        (SELECT count(*) FROM w WHERE issue_ts < prev_max - INTERVAL 1 DAY) AS late,

@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "curbside", shuffle_partitions: int | None = None):
-    """A session with the settings these jobs assume: AQE on, UTC, no UI."""
+def build_session(master: str | None = None, app_name: str = "curbside", shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None):
+    """A session with the settings these jobs assume: AQE on, UTC, no UI.
+
+    checkpoint_dir is the folder for stored steps; on a cluster, one that all executors share.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,21 +35,28 @@ def build_session(master: str | None = None, app_name: str = "curbside", shuffle
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
+    """The shared folder for stored steps: the one `spark.checkpoint.dir` names,
+    or else the context's own checkpoint folder.
 
-    When the setting is absent (a local run), a fresh local folder is made and
-    registered, so that later calls in this session reuse it.
+    A local session without either gets a new temporary folder. On a cluster
+    executors could not read such a folder, so the setting is required there.
     """
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="curbside-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        context.setCheckpointDir(root)
+        return root.rstrip("/")
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -17,11 +17,8 @@ from __future__ import annotations
 
 from itertools import count
 
-import pandas as pd
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbside.streaming.daily_counts import on_time_records
 
@@ -30,6 +27,8 @@ MU = 30.0
 BETA = 0.2
 FADE_PER_DAY = 0.01
 NOISE = -1
+#: Cells are forgotten below this weight; a single point reaches it after about 22 months.
+LEAST_WEIGHT = 0.01
 
 
 def stream_points(messages: DataFrame, delay: str = "1 day") -> DataFrame:
@@ -38,7 +37,11 @@ def stream_points(messages: DataFrame, delay: str = "1 day") -> DataFrame:
         "msg_time", "issue_ts", F.col("r.summons_number").alias("summons_number"),
         F.col("r.latitude").try_cast("double").alias("latitude"), F.col("r.longitude").try_cast("double").alias("longitude"),
     )
-    return recs.where(
+    return usable_points(recs)
+
+
+def usable_points(records: DataFrame) -> DataFrame:
+    return records.where(
         F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & ~F.isnan("latitude") & ~F.isnan("longitude")
     )
 
@@ -58,7 +61,7 @@ def micro_clusters(points: DataFrame, eps: float = EPS, mu: float = MU, beta: fl
     if at is None:
         at = points.agg(F.max("issue_ts").alias("t")).first()["t"]
     ci, cj = _cell(eps)
-    age = F.lit(at).cast("timestamp_ntz")
+    age = (at if isinstance(at, Column) else F.lit(at)).cast("timestamp_ntz")
     w = F.pow(F.lit(2.0), -fade * (_days(age) - _days(F.col("issue_ts"))))
     cells = points.where(F.col("issue_ts") <= age).groupBy(ci.alias("cell_i"), cj.alias("cell_j")).agg(
         F.sum(w).alias("weight"),
@@ -66,8 +69,11 @@ def micro_clusters(points: DataFrame, eps: float = EPS, mu: float = MU, beta: fl
         (F.sum(w * F.col("longitude")) / F.sum(w)).alias("center_lon"),
         F.count(F.lit(1)).alias("n_points"),
     )
-    kind = F.when(F.col("weight") >= mu, "core").when(F.col("weight") >= beta * mu, "potential").otherwise("outlier")
-    return cells.withColumn("kind", kind)
+    return cells.withColumn("kind", _kind(mu, beta))
+
+
+def _kind(mu: float, beta: float) -> Column:
+    return F.when(F.col("weight") >= mu, "core").when(F.col("weight") >= beta * mu, "potential").otherwise("outlier")
 
 
 def _neighbour_edges(cores: DataFrame, eps: float, keys) -> DataFrame:
@@ -229,78 +235,34 @@ def label_recent_points(points: DataFrame, n: int = 100_000, eps: float = EPS) -
     )
 
 
-# ------------------------------------------------------------ streaming state
-
-CELL_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("wlat", T.DoubleType()),
-        T.StructField("wlon", T.DoubleType()),
-        T.StructField("t_days", T.DoubleType()),
-        T.StructField("n_points", T.LongType()),
-    ]
-)
-CELL_OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("cell_i", T.LongType()),
-        T.StructField("cell_j", T.LongType()),
-        T.StructField("weight", T.DoubleType()),
-        T.StructField("center_lat", T.DoubleType()),
-        T.StructField("center_lon", T.DoubleType()),
-        T.StructField("n_points", T.LongType()),
-    ]
-)
-
-
-def _update_cell(fade: float):
-    """Fold a micro-batch of one cell's points into its faded state.
-
-    The state is kept as of the latest point time seen; older weight fades to
-    the new time and each new point enters faded by its own age, so the
-    result does not depend on the order of points within or across batches
-    up to that time.
-    """
-
-    def update(key, batches, state):
-        weight, wlat, wlon, t_prev, n = state.get if state.exists else (0.0, 0.0, 0.0, None, 0)
-        pdf = pd.concat(list(batches), ignore_index=True)
-        t = pdf["t_days"].to_numpy(dtype=float)
-        t_new = float(t.max()) if t_prev is None else max(float(t_prev), float(t.max()))
-        if t_prev is not None:
-            decay = 2.0 ** (-fade * (t_new - t_prev))
-            weight, wlat, wlon = weight * decay, wlat * decay, wlon * decay
-        w = np.power(2.0, -fade * (t_new - t))
-        weight += float(w.sum())
-        wlat += float((w * pdf["latitude"].to_numpy(dtype=float)).sum())
-        wlon += float((w * pdf["longitude"].to_numpy(dtype=float)).sum())
-        n += len(pdf)
-        state.update((weight, wlat, wlon, t_new, n))
-        yield pd.DataFrame(
-            {"cell_i": [key[0]], "cell_j": [key[1]], "weight": [weight],
-             "center_lat": [wlat / weight if weight else None], "center_lon": [wlon / weight if weight else None],
-             "n_points": [n]}
-        )
+# ------------------------------------------------------------ kept up to date on the stream
 
-    return update
+CELL_SCHEMA = "cell_i bigint, cell_j bigint, weight double, center_lat double, center_lon double, n_points bigint, as_of timestamp_ntz"
 
 
-def start_micro_cluster_stream(spark, source: str, checkpoint: str, query_name: str, eps: float = EPS,
-                               fade: float = FADE_PER_DAY, source_format: str = "parquet"):
-    """Streaming micro-clusters: per grid cell, faded weight and centre kept in
-    state with `applyInPandasWithState`, emitted in update mode to a memory table."""
-    from curbside.streaming.records import MESSAGE_SCHEMA, decode_messages, is_valid
+def keep_cells(trigger, eps: float = EPS, fade: float = FADE_PER_DAY, least: float = LEAST_WEIGHT) -> None:
+    """Ledger step: fades every cell to the stream's latest issue time, adds the
+    batch's points and drops cells whose weight has fallen below `least`.
 
-    msgs = spark.readStream.schema(MESSAGE_SCHEMA).format(source_format).load(source)
-    pts = decode_messages(msgs).where(is_valid()).select(
-        F.col("r.latitude").try_cast("double").alias("latitude"), F.col("r.longitude").try_cast("double").alias("longitude"),
-        _days(F.col("issue_ts")).alias("t_days"),
-    ).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    ci, cj = _cell(eps)
-    keyed = pts.select(ci.alias("cell_i"), cj.alias("cell_j"), "latitude", "longitude", "t_days")
-    out = keyed.groupBy("cell_i", "cell_j").applyInPandasWithState(
-        _update_cell(fade), CELL_OUTPUT_SCHEMA, CELL_STATE_SCHEMA, "update", "NoTimeout"
-    )
-    return (
-        out.writeStream.outputMode("update").format("memory").queryName(query_name)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    The table stays as small as the set of live cells, however long the stream runs.
+    """
+    now = F.lit(trigger.progress.high and str(trigger.progress.high)).cast("timestamp_ntz")
+    columns = ["cell_i", "cell_j", "weight", "center_lat", "center_lon", "n_points"]
+    cells = micro_clusters(usable_points(trigger.accepted()), eps, fade=fade, at=now).select(columns)
+    before = trigger.previous("cells")
+    if before is not None:
+        faded = F.col("weight") * F.pow(F.lit(2.0), -fade * (_days(now) - _days(F.col("as_of"))))
+        cells = cells.union(before.withColumn("weight", faded).select(columns))
+    merged = cells.groupBy("cell_i", "cell_j").agg(
+        F.sum("weight").alias("weight"),
+        (F.sum(F.col("weight") * F.col("center_lat")) / F.sum("weight")).alias("center_lat"),
+        (F.sum(F.col("weight") * F.col("center_lon")) / F.sum("weight")).alias("center_lon"),
+        F.sum("n_points").alias("n_points"),
     )
+    trigger.write(merged.where(F.col("weight") >= least).withColumn("as_of", now), "cells")
+
+
+def live_cells(spark, store: str, batch_id: int, mu: float = MU, beta: float = BETA) -> DataFrame:
+    """The cells as a batch left them, each with its kind."""
+    cells = spark.read.schema(CELL_SCHEMA).parquet(f"{store}/cells/batch_id={batch_id}").drop("as_of")
+    return cells.withColumn("kind", _kind(mu, beta))
