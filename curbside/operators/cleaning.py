@@ -71,8 +71,11 @@ def convert_raw_tickets(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_projection(converted: DataFrame, max_year: int = L.MAX_VEHICLE_YEAR, county_unknown: str = "keep"):
-    """Every cleaned ticket column, computed for every row (no row dropped)."""
+def cleaned_projection(converted: DataFrame, max_year: int = L.MAX_VEHICLE_YEAR, county_unknown: str = "keep", keep=()):
+    """Every cleaned ticket column, computed for every row (no row dropped).
+
+    Columns named in keep pass through unchanged.
+    """
     c = F.col
     issue_day = c("issue_date").cast("date")
     return converted.select(
@@ -118,6 +121,7 @@ def cleaned_projection(converted: DataFrame, max_year: int = L.MAX_VEHICLE_YEAR,
         c("hydrant_violation"),
         c("double_parking_violation"),
         c("data_year"),
+        *keep,
     )
 
 
@@ -134,21 +138,24 @@ def clean_tickets(converted: DataFrame, max_year: int = L.MAX_VEHICLE_YEAR, coun
 def collapse_rare(df: DataFrame, column: str, min_count: int = 100, other: str = "OTHER", upper: bool = True):
     """Replace values seen fewer than `min_count` times by `other`; null stays null.
 
-    The value counts are a partial-then-final hash aggregate. They hold one row
-    per distinct value, which is not bounded by anything but the data, so they
-    are joined back by a normal join; AQE turns it into a broadcast when the
-    counts turn out small.
+    Values with more than a thousandth of all rows, of which there are at most
+    1,000, are looked up in every task. Only the others are joined by value, so
+    no task receives all rows of a frequent one.
     """
     value = F.upper(F.col(column)) if upper else F.col(column)
     keyed = df.withColumn(column, value)
-    counts = keyed.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_value_count"))
-    joined = keyed.join(counts, on=column, how="left")
-    return joined.withColumn(
-        column,
-        F.when(F.col(column).isNull(), F.lit(None).cast("string"))
-        .when(F.col("_value_count") < min_count, F.lit(other))
-        .otherwise(F.col(column)),
-    ).drop("_value_count")
+    present = keyed.where(F.col(column).isNotNull())
+    total = present.count()
+    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias("_value_count"))
+    hot = counts.where(F.col("_value_count") * 1000 > total).select(F.col(column).alias("_hot"), F.col("_value_count").alias("_hot_count"))
+    marked = keyed.join(F.broadcast(hot), F.col(column) == F.col("_hot"), "left")
+    # Rows that need no lookup are spread by keys that no value equals.
+    spread = F.concat(F.lit("\0"), F.pmod(F.xxhash64(*df.columns), F.lit(10_000)).cast("string"))
+    marked = marked.withColumn("_key", F.when(F.col("_hot").isNull() & F.col(column).isNotNull(), F.col(column)).otherwise(spread))
+    rest = counts.where(F.col("_value_count") * 1000 <= total).withColumnRenamed(column, "_key")
+    joined = marked.join(rest, "_key", "left")
+    seen = F.coalesce("_hot_count", "_value_count")
+    return joined.withColumn(column, F.when(seen < min_count, F.lit(other)).otherwise(F.col(column))).select(*df.columns)
 
 
 def drop_incomplete(df: DataFrame, subset=None) -> DataFrame:
@@ -171,29 +178,30 @@ def sample_fraction(df: DataFrame, fraction: float, seed: int = 42, key=("summon
     return df.where(hash_unit(list(key), seed) < fraction)
 
 
-def smallest_n(df: DataFrame, score, n: int, tiebreak=(), scale_step: float = 2.0) -> DataFrame:
+def smallest_n(df: DataFrame, score, n: int, tiebreak=(), buckets: int = 1000) -> DataFrame:
     """The `n` rows with the smallest numeric `score`, ties broken by `tiebreak`.
 
     A plain sort-and-limit merges up to n rows from every partition in one
-    place. Instead, a score threshold is found from approximate quantiles (one
-    aggregate), rows above it are filtered out in every task, and only the
-    survivors, a little more than n, are sorted. If too few survive, the
-    threshold is raised and the filter repeated; the result is always exact.
+    place. Instead, rows are counted in equal ranges of the score, and the range
+    that holds the n-th row is divided again until little more than n rows lie
+    up to its end. Only those are sorted. Each pass sends the driver at most
+    `buckets` counts.
     """
-    scored = df.withColumn("_score", score)
-    total = scored.count()
+    scored = df.withColumn("_score", score.cast("double"))
+    low, high, total = scored.agg(F.min("_score"), F.max("_score"), F.count("*")).first()
     if total <= n:
         return scored.drop("_score")
-    fraction = min(1.0, n / total)
-    while True:
-        q = min(1.0, fraction * 1.05 + 1e-6)
-        threshold = scored.approxQuantile("_score", [q], 0.001 * fraction)[0]
-        kept = scored.where(F.col("_score") <= threshold)
-        if q >= 1.0 or kept.count() >= n:
-            break
-        fraction *= scale_step
+    below, upto = 0, total
+    while upto > 1.05 * n + 1000 and low < high:
+        place = F.least(F.floor((F.col("_score") - low) / ((high - low) / buckets)), F.lit(buckets - 1))
+        inside = scored.where(F.col("_score").between(low, high)).groupBy(place.alias("place"))
+        for _, count, low, high in sorted(map(tuple, inside.agg(F.count("*"), F.min("_score"), F.max("_score")).collect())):
+            upto = below + count
+            if upto >= n:
+                break
+            below = upto
     order = [F.col("_score").asc()] + [F.col(k).asc_nulls_last() for k in tiebreak]
-    return kept.orderBy(*order).limit(n).drop("_score")
+    return scored.where(F.col("_score") <= high).orderBy(*order).limit(n).drop("_score")
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42, key=None) -> DataFrame:

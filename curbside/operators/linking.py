@@ -2,15 +2,17 @@
 
 Side tables (businesses, schools, attractions, events, weather, street lines)
 grow to a fixed size, far smaller than the tickets. They are prepared here with
-column expressions and equi-joins only; the fuzzy street match is expressed as
-equi-joins on deletion variants, so no pair of names is ever compared by a
-nested loop.
+column expressions and equi-joins; the fuzzy street match is expressed as
+equi-joins on deletion variants or, for long names, on segments, so no pair of
+names is ever compared by a nested loop.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from curbside.functions import codes as C
 from curbside.functions import streets as S
@@ -99,44 +101,103 @@ def max_indel_distance(threshold: int, max_len: int) -> int:
     return int((2 * max_len * f) / (1 - f) + 1e-9)
 
 
-def fuzzy_key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: int = 97, max_deletions: int | None = None):
-    """Pairs of (borough, key) whose token-sort score is above `threshold`.
+def _within(dist, threshold: int) -> F.Column:
+    """score > threshold  <=>  100 * (1 - dist / T) >= threshold + 0.5, kept in integers."""
+    total = F.length("key_l") + F.length("key_r")
+    return 200 * (total - dist) >= (2 * threshold + 1) * total
 
-    The score is round(100 * (1 - d / T)), with T the summed key lengths and d
-    the insertions plus deletions turning one key into the other. Two keys at
-    distance d share a common subsequence reached by deleting at most d
-    characters from each, so joining on all variants with up to k deletions
-    finds every pair with d <= k, and the smallest deletion total over the
-    shared variants is exactly d. k follows from the threshold and the longest
-    dictionary key, so the match is exact, not a blocking heuristic.
+
+def _pairs_by_variants(left: DataFrame, right: DataFrame, threshold: int, deletions: int, longest: int) -> DataFrame:
+    """Pairs of short keys: each shares a variant with at most `deletions` characters left out.
+
+    The smallest number of deletions over the shared variants is the distance itself.
     """
-    if max_deletions is None:
-        longest = right_keys.agg(F.max(F.length("key")).alias("m")).first()["m"] or 0
-        max_deletions = max_indel_distance(threshold, int(longest))
-    if max_deletions > 3:
-        raise ValueError("threshold too low for exact deletion-variant matching")
 
     def variants(df, side):
         return df.select(
-            "borough", F.col("key").alias(f"key_{side}"), F.explode(_deletion_variants(F.col("key"), max_deletions)).alias("e")
+            "borough", F.col("key").alias(f"key_{side}"), F.explode(_deletion_variants(F.col("key"), deletions)).alias("e")
         ).select("borough", f"key_{side}", F.col("e.v").alias("variant"), F.col("e.d").alias(f"d_{side}")).groupBy(
             "borough", f"key_{side}", "variant"
         ).agg(F.min(f"d_{side}").alias(f"d_{side}"))
 
-    lv = variants(left_keys.select("borough", "key").distinct(), "l")
-    rv = variants(right_keys.select("borough", "key").distinct(), "r")
+    # A key longer than that is too far from every one on the right.
+    lv = variants(left.where(F.length("key") <= longest + deletions), "l")
     pairs = (
-        lv.join(rv, ["borough", "variant"], "inner")
+        lv.join(variants(right, "r"), ["borough", "variant"], "inner")
         .groupBy("borough", "key_l", "key_r")
         .agg(F.min(F.col("d_l") + F.col("d_r")).alias("dist"))
     )
-    total = F.length("key_l") + F.length("key_r")
-    # score > threshold  <=>  100 * (1 - d/T) >= threshold + 0.5, kept in integers.
-    return pairs.where(200 * (total - F.col("dist")) >= (2 * threshold + 1) * total).select("borough", "key_l", "key_r")
+    return pairs.where(_within(F.col("dist"), threshold)).select("borough", "key_l", "key_r")
+
+
+def shared_length(a: str, b: str) -> int:
+    """Length of the longest common subsequence, by one step on bit rows for each character."""
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    row = whole = (1 << len(a)) - 1
+    for c in b:
+        hit = row & places.get(c, 0)
+        row = (row + hit) | (row - hit)
+    return len(a) - (row & whole).bit_count()
+
+
+@F.pandas_udf(T.IntegerType())
+def _indel_distance(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([len(x) + len(y) - 2 * shared_length(x, y) for x, y in zip(a, b)], dtype="int32")
+
+
+def _pairs_by_segments(left: DataFrame, right: DataFrame, threshold: int) -> DataFrame:
+    """Pairs with long keys on the right.
+
+    A key that may differ by d insertions and deletions is cut into d + 1
+    segments, of which at least one stays whole. Keys with an equal piece are
+    candidates, and their distance decides.
+    """
+    size = F.length("key")
+    share = (99.5 - threshold) / 100.0
+    parts = F.least(size, F.floor(2 * size * share / (1 - share) + 1e-9).cast("int") + 1)
+    start = lambda i: F.floor(i * size / parts).cast("int")
+    cuts = F.transform(F.sequence(F.lit(0), parts - 1), lambda i: F.substring(F.col("key"), start(i) + 1, start(i + 1) - start(i)))
+    pieces = right.select("borough", F.col("key").alias("key_r"), F.explode(F.array_distinct(cuts)).alias("piece"))
+    # At most as many as the longest key has characters.
+    lengths = [r[0] for r in pieces.select(F.length("piece")).distinct().collect()]
+    none = F.array().cast("array<string>")
+
+    def pieces_of(n: int) -> F.Column:
+        starts = F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1)))
+        return F.when(size >= n, F.transform(starts, lambda i: F.substring(F.col("key"), i, F.lit(n)))).otherwise(none)
+
+    all_pieces = F.flatten(F.array(none, *map(pieces_of, lengths)))
+    mine = left.select("borough", F.col("key").alias("key_l"), F.explode(F.array_distinct(all_pieces)).alias("piece"))
+    candidates = mine.join(pieces, ["borough", "piece"]).select("borough", "key_l", "key_r").distinct()
+    # The difference in length is the least possible distance.
+    candidates = candidates.where(_within(F.abs(F.length("key_l") - F.length("key_r")), threshold))
+    return candidates.where(_within(_indel_distance("key_l", "key_r"), threshold))
+
+
+def fuzzy_key_pairs(left_keys: DataFrame, right_keys: DataFrame, threshold: int = 97, max_deletions: int = 1):
+    """Pairs of (borough, key) whose token-sort score is above `threshold`.
+
+    The score is round(100 * (1 - d / T)), with T the summed key lengths and d
+    the insertions plus deletions turning one key into the other. The distance
+    allowed grows with the length of the dictionary key. Up to max_deletions,
+    keys are joined on their variants with characters left out; longer keys are
+    joined on segments. Both find every pair.
+    """
+    left, right = (keys.select("borough", "key").distinct() for keys in (left_keys, right_keys))
+    longest = right.agg(F.max(F.length("key"))).first()[0] or 0
+    short = longest
+    while max_indel_distance(threshold, short) > max_deletions:
+        short -= 1
+    found = _pairs_by_variants(left, right.where(F.length("key") <= short), threshold, max_indel_distance(threshold, short), short)
+    if short == longest:
+        return found
+    return found.union(_pairs_by_segments(left, right.where(F.length("key") > short), threshold))
 
 
 def match_street_fuzzy(df: DataFrame, streets: DataFrame, name_col: str, borough_col: str, threshold: int = 97,
-                       max_deletions: int | None = None) -> DataFrame:
+                       max_deletions: int = 1) -> DataFrame:
     """Rows joined to every dictionary street of the same borough whose name
     scores above `threshold`. Empty names never match; repeated rows repeat.
 

@@ -15,11 +15,14 @@ from curbside.functions import codes as C
 from curbside.operators import cleaning
 from curbside.operators.geo import street_centroids
 from curbside.plans import common
+from curbside.plans.linking import STREET_CENTROIDS_SQL
+from curbside.plans.sql_parts import CLEANED_ALL_CTE, bigint_or_zero, compact_date
 from curbside.session import scratch_path
 from curbside.sources.tables import read_table
 from curbside.streaming import clusters, ledger, reports
 from curbside.streaming.daily_counts import QUARANTINE_SCHEMA, start_quarantine_stream
 from curbside.streaming.ledger import start_ledger
+from curbside.streaming.clean_tickets import start_ticket_stream, stored_tickets
 from curbside.streaming.records import RECORD_TEXT_FIELDS, encode_records
 
 
@@ -94,10 +97,18 @@ def label_recent_points(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.label_recent_points(stream_points(spark, folder), n=100_000)
 
 
+def stream_clean_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned tickets with their street's location, as the stream appends them to the ticket table."""
+    store = scratch_path(spark, "clean-stream")
+    lines = f"{folder.rstrip('/')}/street_lines.parquet"
+    start_ticket_stream(spark, message_source(folder), lines, store, f"{store}/checkpoint").awaitTermination()
+    return stored_tickets(spark, store)
+
+
 def publish_ticket_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned, deduplicated, geocoded tickets as keyed JSON stream records."""
     conv = common.converted_tickets(spark, folder)
-    clean = cleaning.cleaned_projection(conv, county_unknown="null")
+    clean = cleaning.cleaned_projection(conv, county_unknown="null", keep=["violation_location"])
     kept = clean.where(
         F.col("summons_number").isNotNull()
         & F.col("street_code").isNotNull()
@@ -200,3 +211,19 @@ SELECT (SELECT count(*) FROM ticket_messages) AS messages,
        (SELECT count(*) FROM w WHERE issue_ts < prev_max - INTERVAL 1 DAY) AS late,
        (SELECT count(*) FROM v) - (SELECT count(*) FROM w WHERE issue_ts < prev_max - INTERVAL 1 DAY)
          - (SELECT count(*) FROM k) AS duplicate"""
+
+_OF_RECORD = {"summons_number": "r.summons_number", "issue_date": "issue_ts", "data_year": "NULL", "street_code2": "0", "street_code3": "0"}
+_OF_RECORD |= {c: f"{bigint_or_zero('r.' + c)}" for c in ["violation_code", *cleaning.INTEGER_FILLED_COLUMNS]}
+_OF_RECORD["street_code1"] = bigint_or_zero("r.street_code")
+_OF_RECORD |= {c: f"r.{c}" if c in RECORD_TEXT_FIELDS else "NULL::VARCHAR" for c in cleaning.CONVERTED_STRING_COLUMNS}
+
+STREAM_CLEAN_TICKETS_SQL = f"""WITH {COUNTED_RECORDS_CTE},
+once AS (SELECT DISTINCT r, issue_ts, borough FROM v WHERE year(issue_ts) BETWEEN 2013 AND 2024),
+converted AS (SELECT {", ".join(f"{v} AS {k}" for k, v in _OF_RECORD.items())}, issue_ts, borough, r.date_first_observed AS observed FROM once),
+{CLEANED_ALL_CTE.replace(" FROM converted)", ", issue_ts, borough, observed FROM converted)")},
+places AS ({STREET_CENTROIDS_SQL})
+SELECT c.* EXCLUDE (data_year, issue_ts, borough, observed) REPLACE (
+         CASE c.borough WHEN 1 THEN 'NY' WHEN 2 THEN 'BX' WHEN 3 THEN 'K' WHEN 4 THEN 'Q' ELSE 'R' END AS violation_county,
+         issue_ts AS issue_date, {compact_date("observed")} AS date_first_observed),
+       p.latitude, p.longitude
+FROM cleaned_all c JOIN places p ON p.borough = c.borough AND p.street_code = c.street_code AND p.latitude IS NOT NULL"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,18 +36,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, hive_partitioning: bool = True) -> DataFrame:
-    """A Parquet file, folder or glob; `key=value` folders become columns."""
-    reader = spark.read
-    if not hive_partitioning:
-        reader = reader.option("basePath", path)
-    return reader.parquet(path)
+    """A Parquet file, folder or glob; `key=value` folders become columns unless hive_partitioning is off."""
+    if hive_partitioning:
+        return spark.read.parquet(path)
+    # Files found by a recursive lookup are read without the folders' values.
+    return spark.read.option("recursiveFileLookup", True).parquet(path)
 
 
 def normalized_header(name: str) -> str:
     """Header spelling used to bind columns: lower case, runs of spaces and
     punctuation as one underscore (`Street Name` binds to `street_name`)."""
-    import re
-
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
 
 
@@ -146,21 +147,28 @@ def materialize(spark: SparkSession, path: str, build, compression: str = "snapp
 def header_groups(spark: SparkSession, glob: str) -> DataFrame:
     """Text files grouped by their exact first line, to expose schema drift.
 
-    Only the first split of each file is scanned for its first line; the
-    result has one row per distinct header with the files that carry it.
+    The files are listed without their contents, and each is read only up to its
+    first line, so the work does not grow with their size. One row per distinct
+    header with the files that carry it; an empty file has an empty header.
     """
-    lines = spark.read.text(glob).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    first = lines.where(F.col("block_start") == 0).groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
-    return first.groupBy("header").agg(
+    files = [r.path for r in spark.read.format("binaryFile").load(glob).select("path").collect()]
+
+    def first_line(file: str) -> tuple[str, str]:
+        row = spark.read.text(_escaped(file)).head()
+        return file, row.value if row else ""
+
+    with ThreadPool(16) as pool:
+        headers = pool.map(first_line, files)
+    return spark.createDataFrame(headers, "file string, header string").groupBy("header").agg(
         F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("file")).alias("files")
     )
 
 
+def _escaped(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def csv_to_parquet(spark: SparkSession, glob: str, dst: str, target_file_mb: int = 100) -> str:
     """Convert yearly raw ticket CSV files into the typed ticket table, written
     as Snappy Parquet in files of about `target_file_mb`, partitioned by year."""

@@ -165,14 +165,54 @@ def test_recode_and_union_and_sentinels(spark):
     assert cleaning.nullify_sentinels(u, {"m": ["0", "-"]}).where("m IS NULL").count() == 2
 
 
-def test_clean_and_geocode_stream(spark, sf001):
-    from curbside.operators.geo import street_centroids
-    from curbside.sources.tables import read_table
-    from curbside.streaming.records import clean_stream, decode_messages, geocode_stream
-
-    msgs = read_table(spark, sf001, "ticket_messages")
-    clean = clean_stream(decode_messages(msgs))
-    assert clean.count() > 0
-    assert clean.where(~F.col("violation_county").isin("NY", "BX", "K", "Q", "R")).count() == 0
-    located = geocode_stream(clean, street_centroids(read_table(spark, sf001, "street_lines")))
-    assert located.count() > 0 and located.where("street_latitude IS NULL").count() <= located.count()
+def test_long_names_match_like_brute_force(spark):
+    rng = random.Random(5)
+    words = ["boulevard", "of", "the", "allies", "saint", "memorial", "parkway", "east", "service", "road", "north", "extension"]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            old, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                old, row[j] = row[j], old if x == y else 1 + min(row[j], row[j - 1])
+        return row[-1]
+
+    def noisy(name, edits):
+        for _ in range(edits):
+            at = rng.randrange(len(name))
+            name = name[:at] + name[at + 1 :] if rng.random() < 0.5 else name[:at] + rng.choice("abcxyz") + name[at:]
+        return name
+
+    right = ["".join(rng.choice(words) for _ in range(n)) for n in (1, 2, 3, 9, 14, 16, 20)]
+    left = [noisy(name, edits) for name in right for edits in (1, 2, 5, 8)]
+    apart = {(a, b): distance(a, b) for a in left for b in right}
+    frame = lambda keys: spark.createDataFrame([(1, k) for k in keys], "borough int, key string")
+    for threshold in (97, 90):
+        found = {(r.key_l, r.key_r) for r in linking.fuzzy_key_pairs(frame(left), frame(right), threshold).collect()}
+        assert found == {(a, b) for (a, b), d in apart.items() if 200 * (len(a + b) - d) >= (2 * threshold + 1) * len(a + b)}
+
+
+def test_frequent_values_are_not_joined_by_value(spark):
+    rows = [("ford",)] * 900 + [("Kia",)] * 60 + [(None,)] * 30 + [(f"rare{i}",) for i in range(10)]
+    found = cleaning.collapse_rare(spark.createDataFrame(rows, "vehicle_make string"), "vehicle_make", 50)
+    assert dict(map(tuple, found.groupBy("vehicle_make").count().collect())) == {"FORD": 900, "KIA": 60, None: 30, "OTHER": 10}
+    spread = spark.createDataFrame([(f"v{i % 2500}", i) for i in range(5000)] + [("hot", i) for i in range(5000)], "v string, i int")
+    found = cleaning.collapse_rare(spread, "v", 3, upper=False)
+    assert dict(map(tuple, found.groupBy("v").count().collect())) == {"hot": 5000, "OTHER": 5000}
+
+
+def test_smallest_rows_of_uneven_scores(spark):
+    rows = [(i, 0.0 if i % 3 else 10.0 ** (i % 30 - 15)) for i in range(9000)]
+    frame = spark.createDataFrame(rows, "id int, v double")
+    for n in (100, 6100):
+        got = {r.id for r in cleaning.smallest_n(frame, F.col("v"), n, tiebreak=["id"], buckets=100).collect()}
+        assert got == {i for i, _ in sorted(rows, key=lambda r: (r[1], r[0]))[:n]}
+
+
+def test_partition_folders_become_columns_only_if_asked(spark, scratch):
+    from curbside.sources.tables import read_parquet
+
+    spark.createDataFrame([(1, 2017), (2, 2018)], "id int, year int").write.partitionBy("year").parquet(f"{scratch}/t")
+    assert read_parquet(spark, f"{scratch}/t").columns == ["id", "year"]
+    plain = read_parquet(spark, f"{scratch}/t", hive_partitioning=False)
+    assert plain.columns == ["id"] and plain.count() == 2
