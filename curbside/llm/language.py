@@ -51,7 +51,8 @@ def script(word: str) -> str:
 
 def words_of(text: str) -> list[str]:
     """The words of a text in order; runs of letters over LONGEST are cut at changes of script and into pieces up to LONGEST."""
-    found = WORD.findall(text)
+    # Fractions and circled or raised numbers pass the pattern, but have no letter.
+    found = [w for w in WORD.findall(text) if w.isalpha() or any(map(str.isalpha, w))]
     if max(map(len, found), default=0) <= LONGEST:
         return found
     out = []

@@ -28,6 +28,7 @@ BEFORE = LENGTH - GRAM
 AROUND = 2 * BEFORE
 #: Text that a task indexes together, and text for each bucket of anchors.
 RUN_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
 BUCKET_BYTES = 32 << 20
 LEAST_BUCKETS = 64
 LAST_ID = np.iinfo(np.int64).max
@@ -42,7 +43,22 @@ def sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of texts that end at ends (which begin with 0)."""
+    """Places and hashes of the anchors of texts that end at ends (which begin with 0).
+
+    Hashing takes many times the memory of its text, so it goes piece by piece;
+    pieces overlap by all that an anchor can depend on.
+    """
+    places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for start in range(0, len(data), PIECE_BYTES):
+        low, high = max(0, start - 2 * LENGTH), min(len(data), start + PIECE_BYTES + 2 * LENGTH)
+        at, found = piece_anchors(data[low:high], np.clip(ends, low, high) - low)
+        inside = (at + low >= start) & (at + low < start + PIECE_BYTES)
+        places.append(at[inside] + low)
+        hashes.append(found[inside])
+    return np.concatenate(places), np.concatenate(hashes)
+
+
+def piece_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     terms = data.astype(np.uint64) + 1

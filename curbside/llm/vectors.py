@@ -15,8 +15,8 @@ from curbside.llm.common import components, read_table, stored
 TILE = 8192
 #: Leading components that are compared before the first bound.
 LEADING = 16
-#: Guards bounds against rounding.
-SLACK = 1e-6
+#: Guards bounds against rounding to single precision.
+SLACK = 1e-5
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -51,8 +51,8 @@ def linked(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float):
     the product of both vectors' remaining lengths; pairs that cannot reach the
     threshold stop there. The others get the full product.
     """
-    first, second = a @ axes[:, :LEADING], (b @ axes[:, :LEADING]).astype(np.float32)
-    rest = lambda x: np.sqrt(np.maximum(0, 1 - (x.astype(float) ** 2).sum(1))).astype(np.float32)
+    first, second = a @ axes[:, :LEADING], b @ axes[:, :LEADING]
+    rest = lambda x: np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))
     # One more component, the remaining length, adds the bound to the product itself.
     first = np.column_stack([first, rest(first)]).astype(np.float32)
     second = np.column_stack([second, rest(second)]).T.copy()

@@ -1,6 +1,6 @@
 import numpy as np
 
-from curbside.llm.language import SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script, words_of
+from curbside.llm.language import words_of, SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script, words_of
 
 
 def test_held_out_documents(spark, sf001):
@@ -48,3 +48,7 @@ def test_long_runs_of_letters_count_whole(spark):
     assert "".join(words_of(text)) == side + middle + side and max(map(len, words_of(text))) <= 40
     lang, _, spans = model.identify([text])[0]
     assert lang == "ru" and [(text[s["start"] : s["end"]], s["lang"]) for s in spans] == [(side, "en"), (middle, "ru"), (side, "en")]
+
+
+def test_numbers_that_are_not_digits_are_no_letters():
+    assert words_of("½ ² ① 7 x² año") == ["x²", "año"]

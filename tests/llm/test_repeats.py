@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from curbside.llm import repeats
 from curbside.llm.repeats import LENGTH, remove_repeats
 
@@ -51,3 +53,13 @@ def test_short_matches_low_variety_and_odd_rows(spark, monkeypatch):
         rows.append((doc, "".join(rng.choices("abcd", k=40)) + base[a : a + n] + "".join(rng.choices("abcd", k=40))))
     assert found(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)) == expected(rows)
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_anchors_do_not_depend_on_pieces(monkeypatch):
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 101, 5000).astype(np.uint8)
+    ends = np.array([0, 0, 30, 700, 701, 1000, 2043, 4990, 5000])
+    whole = repeats.piece_anchors(data, ends)
+    for size in (64, 999, 5000):
+        monkeypatch.setattr(repeats, "PIECE_BYTES", size)
+        assert all((a == b).all() for a, b in zip(repeats.anchors(data, ends), whole))

@@ -40,3 +40,17 @@ def test_null_vectors_and_no_rows(spark):
     frame = spark.createDataFrame([(4, None)], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in near_duplicates(frame).collect()] == [(4, 0, 4)]
     assert near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_vectors_within_the_leading_components(spark):
+    rng = np.random.default_rng(6)
+    base = np.zeros((80, 40))
+    base[:, :16] = rng.normal(size=(80, 16))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    side = rng.normal(size=base.shape)
+    side -= (side * base).sum(1)[:, None] * base
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    # Pairs at the threshold, just inside or outside.
+    rows = [v for c in (1, 0.950001, 0.949999) for v in base * c + side * np.sqrt(1 - c * c)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, near_duplicates(frame).collect())) == expected(range(len(rows)), [v.tolist() for v in rows])
