@@ -21,6 +21,8 @@ NEIGHBOURS, BACK = 40, 20
 TILE = 2048
 #: Bytes of vectors that one task holds while it compares neighbours.
 BLOCK_BYTES = 2**26
+#: Least number of blocks that searches are spread over.
+LEAST_BLOCKS = 32
 #: The graph is done once a round renews no more than this share of it.
 SETTLED = 0.3
 #: Best vectors that a search keeps and follows.
@@ -171,7 +173,7 @@ def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int, c
     vectors in a query's beam that it has not followed yet, until none is left.
     Scores are inner products of the original vectors in double precision.
     """
-    blocks = -(-count * 8 * width * 8 // BLOCK_BYTES)
+    blocks = max(LEAST_BLOCKS, -(-count * 8 * width * 8 // BLOCK_BYTES))
     place = lambda node: F.pmod(F.xxhash64(node), F.lit(blocks))
     graph = stored(both_ways(edges, BACK).groupBy("a").agg(F.collect_set("b").alias("near")), "links")
     asked = queries.select(F.col("node").alias("query")).distinct().join(nodes.select(F.col("node").alias("query"), "embedding"), "query")
@@ -187,9 +189,11 @@ def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int, c
             q, lists = padded(batch.column("embedding"), width), batch.column("nodes")
             at = np.searchsorted(ids, lists.flatten().to_numpy())
             ends = np.cumsum(lists.value_lengths().to_numpy())
-            for i, (query, end) in enumerate(zip(batch.column("query").to_pylist(), ends)):
+            for i, (query, end, floor) in enumerate(zip(batch.column("query").to_pylist(), ends, batch.column("floor").to_pylist())):
                 mine = at[ends[i - 1] if i else 0 : end]
                 like = x[mine] @ q[i]
+                if floor is not None:
+                    mine, like = mine[like >= floor], like[like >= floor]
                 top = np.argpartition(-like, beam)[:beam] if len(like) > beam else np.arange(len(like))
                 out.append((np.full(len(top), query), ids[mine[top]], like[top]))
         query, node, like = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
@@ -197,14 +201,19 @@ def search(queries: DataFrame, nodes: DataFrame, edges: DataFrame, width: int, c
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
 
-    def visit(wanted: DataFrame) -> DataFrame:
-        sent = wanted.groupBy(place("node").alias("block"), "query").agg(F.collect_set("node").alias("nodes")).join(asked, "query")
+    def visit(wanted: DataFrame, limits: DataFrame) -> DataFrame:
+        """Scores of the wanted nodes that reach the query's limit."""
+        sent = wanted.groupBy(place("node").alias("block"), "query").agg(F.collect_set("node").alias("nodes"))
+        sent = sent.join(asked, "query").join(limits, "query", "left")
         return sent.groupBy("block").cogroup(targets.groupBy("block")).applyInArrow(score, "query long, node long, score double")
 
-    found = stored(visit(asked.select("query", F.col("query").alias("node"))).withColumn("followed", F.lit(False)), "beam")
+    start = asked.select("query", F.col("query").alias("node"))
+    found = stored(visit(start, asked.select("query", F.lit(None).cast("double").alias("floor"))).withColumn("followed", F.lit(False)), "beam")
     while not found.where("not followed").isEmpty():
         ahead = found.where("not followed").join(graph, found.node == graph.a).select("query", F.explode("near").alias("node"))
-        seen = visit(ahead).withColumn("followed", F.lit(False)).union(found.withColumn("followed", F.lit(True)))
+        # Once a beam is full, only vectors that can enter it are of use.
+        limits = found.groupBy("query").agg(F.when(F.count("*") >= beam, F.min("score")).alias("floor"))
+        seen = visit(ahead, limits).withColumn("followed", F.lit(False)).union(found.withColumn("followed", F.lit(True)))
         seen = seen.groupBy("query", "node").agg(F.max("score").alias("score"), F.max("followed").alias("followed"))
         found = stored(seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= beam).drop("rank"), "beam")
     return found.drop("followed")
