@@ -59,7 +59,7 @@ def enrich_job(spark: SparkSession, clean_path: str, sides: dict[str, str], out:
 
 
 def publish_job(spark: SparkSession, folder: str, sink: str, sink_format: str = "parquet", options=None) -> str:
-    """Write the ticket messages to a folder sink, or any batch sink format
+    """Write the ticket messages to a new folder, or to any batch sink format
     (for example `kafka` with `kafka.bootstrap.servers` and `topic` options)."""
     from curbside.plans.stream import publish_ticket_messages
 
@@ -67,7 +67,7 @@ def publish_job(spark: SparkSession, folder: str, sink: str, sink_format: str =
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     if sink_format in ("parquet", "json", "csv", "text", "orc"):
-        writer.mode("overwrite").save(sink)
+        writer.mode("errorifexists").save(sink)
     else:
         writer.save()
     return sink

@@ -2,13 +2,14 @@
 
 Each job takes a SparkSession and the folder of city tables and returns a
 DataFrame. Feature tables are stored under the session's checkpoint folder
-and reused when a complete copy exists, which also cuts their lineage before
-the iterative model fits.
+and reused while the files they were built from stay the same, which also cuts
+their lineage before the iterative model fits.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from curbside.operators import models as M
 from curbside.plans import common
 from curbside.plans.sql_parts import CLEANED_ALL_CTE, CLEANED_CTE, CONVERTED_CTE
 from curbside.session import checkpoint_root
-from curbside.sources.tables import is_materialized, materialize
+from curbside.sources.tables import files_version, materialize
 
 
 # Column lists of the stored feature tables; a change of either gives a new
@@ -30,14 +31,25 @@ _FEATURE_LAYOUT = {
 }
 
 
+# Tables that each stored feature table is built from.
+_FEATURE_INPUTS = {
+    "high_ticket": ["tickets_raw", "permitted_events", "street_dictionary", "weather_hourly"],
+    "violation_code": ["tickets_raw"],
+}
+
 # Raise when the feature computation changes, so stored tables are rebuilt.
 FEATURE_VERSION = "1"
 
 
+def _tag(spark: SparkSession, folder: str, name: str, *versions: str) -> str:
+    """Names a stored result by its columns, the given versions and the present state of its input files."""
+    inputs = files_version(spark, [f"{folder.rstrip('/')}/{table}.parquet" for table in _FEATURE_INPUTS[name]])
+    spec = [folder.rstrip("/"), inputs, FEATURE_VERSION, *versions, *_FEATURE_LAYOUT[name]]
+    return hashlib.sha1("|".join(spec).encode()).hexdigest()[:12]
+
+
 def _store(spark: SparkSession, folder: str, name: str) -> str:
-    spec = folder.rstrip("/") + "|" + FEATURE_VERSION + "|" + ",".join(_FEATURE_LAYOUT[name])
-    tag = hashlib.sha1(spec.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/features/{name}-{tag}"
+    return f"{checkpoint_root(spark)}/features/{name}-{_tag(spark, folder, name)}"
 
 
 def high_ticket_day_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,24 +127,20 @@ VIOLATION_NUMERIC = [c for c in FE.VIOLATION_FEATURES if c not in FE.VIOLATION_C
 
 
 # Raise when a model or its split changes, so stored results are refitted.
-MODEL_VERSION = "3"
+MODEL_VERSION = "4"
 
 
 def _fitted(spark: SparkSession, folder: str, task: str, model: str, fit) -> M.Fitted:
     """Fit one model once per input folder: predictions and wall times are
     stored under the checkpoint folder and reused by later reports on the same
-    split, such as the model comparison."""
-    spec = f"{folder.rstrip('/')}|{task}|{model}|{MODEL_VERSION}|" + ",".join(_FEATURE_LAYOUT[task])
-    base = f"{checkpoint_root(spark)}/models/{task}-{model}-{hashlib.sha1(spec.encode()).hexdigest()[:12]}"
-    if is_materialized(spark, f"{base}/timing") and is_materialized(spark, f"{base}/predictions"):
-        t = spark.read.json(f"{base}/timing").first()
-        return M.Fitted(spark.read.parquet(f"{base}/predictions"), t["fit_seconds"], t["predict_seconds"])
-    fitted = fit()
-    fitted.predictions.write.mode("overwrite").parquet(f"{base}/predictions")
-    spark.createDataFrame([(fitted.fit_seconds, fitted.predict_seconds)], "fit_seconds double, predict_seconds double").write.mode(
-        "overwrite"
-    ).json(f"{base}/timing")
-    return M.Fitted(spark.read.parquet(f"{base}/predictions"), fitted.fit_seconds, fitted.predict_seconds)
+    files, such as the model comparison."""
+    base = f"{checkpoint_root(spark)}/models/{task}-{model}-{_tag(spark, folder, task, MODEL_VERSION)}"
+    fitted = cache(fit)
+    predictions = materialize(spark, f"{base}/predictions", lambda: fitted().predictions)
+    seconds = materialize(
+        spark, f"{base}/seconds", lambda: spark.createDataFrame([(fitted().fit_seconds, fitted().predict_seconds)], "fit double, predict double")
+    )
+    return M.Fitted(predictions, *seconds.first())
 
 
 def _high_ticket_model(spark, folder, model):

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbside.session import path_exists
+from curbside.session import matching_paths
 
 # Ticket columns as they arrive in the yearly files, with the declared types.
 RAW_TICKET_BIGINT_COLUMNS = ["summons_number", "violation_code", "street_code1", "street_code2", "street_code3"]
@@ -96,9 +97,9 @@ def read_fixed_width(spark: SparkSession, path: str, colspecs: dict[str, tuple[i
     )
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partition_by=None, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partition_by=None, mode: str = "errorifexists",
                   target_file_mb: int | None = None) -> str:
-    """Write a table as compressed Parquet.
+    """Write a table as compressed Parquet. An existing path is an error unless `mode` says otherwise.
 
     With `target_file_mb`, rows are rebalanced into partitions of about that
     size (an AQE advisory size), so files are neither tiny nor huge whatever
@@ -126,22 +127,33 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy", partiti
     return path
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> str:
-    """Write CSV, overwriting or appending to the folder."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True) -> str:
+    """Write CSV to a new folder, or as `mode` says (`append`, `overwrite`)."""
     df.write.mode(mode).option("header", header).csv(path)
     return path
 
 
-def is_materialized(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A value that changes when a file under these paths is added, removed or written again.
+
+    Only the listing is read, not the files.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return f"{files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0] or 0:x}"
 
 
 def materialize(spark: SparkSession, path: str, build, compression: str = "snappy", partition_by=None) -> DataFrame:
     """Read a stored table when a complete copy exists, otherwise build it,
-    store it and read the stored copy back (which also cuts the lineage)."""
-    if not is_materialized(spark, path):
-        write_parquet(build(), path, compression=compression, partition_by=partition_by)
-    return spark.read.parquet(path)
+    store it and read the stored copy back (which also cuts the lineage).
+
+    Each copy has a folder of its own under `path`, so a copy that was cut short
+    is passed over, and two jobs that build the same table do not disturb each other.
+    """
+    complete = matching_paths(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    copy = min(complete).removesuffix("/_SUCCESS") if complete else f"{path.rstrip('/')}/{uuid.uuid4().hex}"
+    if not complete:
+        write_parquet(build(), copy, compression=compression, partition_by=partition_by)
+    return spark.read.parquet(copy)
 
 
 def header_groups(spark: SparkSession, glob: str) -> DataFrame:

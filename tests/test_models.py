@@ -69,3 +69,23 @@ def test_boosted_tells_three_classes_apart(spark):
 def test_boosted_with_one_class(spark):
     df = spark.range(50).select(F.col("id").cast("string").alias("row_key"), "id", F.lit(7).alias("code"))
     assert {r["prediction"] for r in M.fit_boosted_classifier(df, ["id"], "code").predictions.collect()} == {7}
+
+
+def test_sgd_does_not_depend_on_partitions(planted):
+    def weights_give(partitions):
+        found = M.fit_sgd(planted.repartition(partitions), FEATURES, "label_col", shards=4).predictions
+        return {r["row_key"]: r["prediction"] for r in found.collect()}
+
+    assert weights_give(1) == weights_give(8)
+
+
+def test_one_pass_sgd_takes_rows_in_any_portions():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(103, 2)), rng.integers(0, 3, 103)
+    whole, pieces = (M.OnePassSgd(2, 3, 16, 0.1, 1e-4, "log") for _ in range(2))
+    whole.add(x, y)
+    for start in range(0, 103, 7):
+        pieces.add(x[start:start + 7], y[start:start + 7])
+    assert np.allclose(whole.finish(), pieces.finish()) and whole.rows == pieces.rows == 103
