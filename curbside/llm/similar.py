@@ -30,8 +30,8 @@ BITS = 2048
 BLOCK_SHINGLES = 4_000_000
 #: About so many sets of a larger group go to each of its blocks.
 PROBES = 64
-#: So many row keys, 16 MB, are broadcast to leave out other texts before the shuffle.
-FEW_ROWS = 2_000_000
+#: Words of 64 bits in the filter that leaves out texts of no group before the shuffle: at most 32 MB to broadcast.
+FILTER_WORDS = 2_000_000
 #: Sets in a leaf of a signature tree.
 LEAF = 32
 #: Bytes that are hashed together.
@@ -180,12 +180,23 @@ def with_partner(samples: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return out
 
 
+def maybe_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of df whose column is in keys, and few others.
+
+    A Bloom filter of fixed size: each key sets one bit. With more keys it lets
+    more other rows through, but it never drops a row of keys.
+    """
+    word = F.pmod(F.xxhash64(column, F.lit(1)), F.lit(FILTER_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(column, F.lit(2)), F.lit(64)).cast("int"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = df.withColumn("_word", word).join(F.broadcast(words), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def gathered(texts: DataFrame, members: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
     """Sends part of each member's set to the blocks of its hub: (row, mark, size, values, hub, label, block)."""
     homes = members.groupBy("row", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
-    keys = members.select("row").distinct()
-    if keys.count() <= FEW_ROWS:  # with more, the join below leaves them out
-        texts = texts.join(F.broadcast(keys), "row", "left_semi")
+    texts = maybe_in(texts, members, "row")
 
     def sets(batches):
         seen = set()  # equal rows within a task give their set once
