@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 from curbside.llm.fingerprints import document_fingerprints, fingerprints_within, ranked, simhash, with_next
 
@@ -39,3 +40,23 @@ def test_halved_documents_stay_closer_than_neighbours(spark, sf001):
     assert len(rows) == spark.read.parquet(f"{sf001}/documents.parquet").count()
     mean = lambda name: sum(r[name] for r in rows) / len(rows)
     assert mean("near_edited") > mean("near_next") + 0.1
+
+
+def test_edited_texts_like_a_plain_loop(spark, scratch):
+    # Made-up texts, with columns named like those that the query uses itself.
+    texts = [(1, "abcdefg"), (2, None), (3, "é" * 9), (4, ""), (7, "two words"), (9, "two words")]
+    folder = f"{scratch}/some"
+    rows = [(i, t, 1, "r", 2.0, "t") for i, t in texts]
+    spark.createDataFrame(rows, "doc_id long, text string, part int, rank string, at double, tie string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r for r in document_fingerprints(spark, folder).collect()}
+    plain = [(i, t or "") for i, t in texts]
+    for (doc, text), (_, after) in zip(plain, plain[1:] + plain[:1]):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        assert (found[doc].n_chars, found[doc].edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
+    assert len(found) == 6 and found[7].fingerprint == found[9].fingerprint and found[7].near_next == 1
+
+
+def test_no_documents(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/none/documents.parquet")
+    assert document_fingerprints(spark, f"{scratch}/none").collect() == []
