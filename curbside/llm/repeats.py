@@ -3,9 +3,11 @@
 A sparse suffix index: of each window of LENGTH bytes, the suffix whose first
 GRAM bytes have the smallest hash is an anchor, so equal windows have equal
 anchors. Tasks send sorted, difference-coded runs of their anchors. Only suffixes
-whose anchor occurs in several documents are then sent with their surroundings,
-sorted and compared. What one run can settle by itself is settled before sending,
-so a passage that very many documents share costs one entry for each run.
+whose anchor occurs in several documents are then compared: first by one hash of
+their surroundings, which settles all but the edges of repeated passages, and
+there window by window. What one run can settle by itself is settled before
+sending, so a passage that very many documents share costs one entry for each run.
+Each step is stored, so that its shuffle files go before the next begins.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.common import BASE, mixed, powers, read_table
+from curbside.llm.common import BASE, mixed, powers, read_table, stored
 
 LENGTH = 50
 GRAM = 30
@@ -31,6 +33,8 @@ RUN_BYTES = 8 << 20
 PIECE_BYTES = 1 << 20
 BUCKET_BYTES = 32 << 20
 LEAST_BUCKETS = 64
+#: Bits of an anchor's hash that are sent to find out whether other documents have it.
+SENT_BITS = 40
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -77,14 +81,10 @@ def piece_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def runs(batches, columns: list[str]) -> Iterator[tuple]:
-    """Groups of rows: the given columns, all text as bytes, and where each text ends.
-
-    The text is a column or, where whole rows were sent, a field of `row`.
-    """
+    """Groups of rows: the given columns, all text as bytes, and where each text ends."""
     for batch in batches:
         values = [batch.column(c).to_pylist() for c in columns]
-        column = batch.column("row").field("text") if "row" in batch.schema.names else batch.column("text")
-        texts = [(t or "").encode() for t in column.to_pylist()]
+        texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
         sizes = np.cumsum([0, *map(len, texts)])
         start = 0
         while start < len(texts):
@@ -104,11 +104,24 @@ def by_row(ids, keys, owner, values) -> pa.Table:
     return pa.table({"id": pa.array(ids[which], pa.int64()), "key": pa.array(keys[which], pa.int64()), "data": pa.array(parts, pa.binary())})
 
 
+def united(owner: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Owners and (start, end) of spans, in order; those of one owner that overlap or touch become one."""
+    starts, stops = starts + (owner.astype(np.int64) << 32), stops + (owner.astype(np.int64) << 32)
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
+    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1])[: len(starts)])
+    last = np.append(new, len(starts))[1:] - 1
+    return starts[new] >> 32, (np.stack([starts[new], reach[last]], axis=1) & 0xFFFFFFFF).astype("<i4")
+
+
 ROWS = "id long, key long, data binary"
 
 
 def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
-    """(id, key, data): for each row, low halves of its anchor hashes that other ids have too."""
+    """(key, data): for each row, low halves of its anchor hashes that other ids have too.
+
+    A few others may be among them, since only SENT_BITS of each hash are compared.
+    """
 
     def index(batches):
         for (ids, keys), data, ends in runs(batches, ["id", "key"]):
@@ -116,58 +129,55 @@ def shared_anchors(rows: DataFrame, buckets: int) -> DataFrame:
             at, found = anchors(data, ends)
             (ids, keys), row = np.unique([ids, keys], axis=1, return_inverse=True)  # by id; equal rows count once
             owner = row.ravel()[np.searchsorted(ends, at, "right") - 1]
+            found &= np.uint64((1 << SENT_BITS) - 1)
             order = np.lexsort((owner, found))
             owner, found = owner[order], found[order]
-            first = np.flatnonzero(np.diff(found, prepend=np.uint64(0)))
+            first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
             group = np.repeat(np.arange(len(first)), np.diff([*first, len(found)]))
             several = ids[owner] != ids[owner[first]][group]
             settled = np.bincount(group, several, len(first)) > 0
             here = settled[group]
-            answer = by_row(ids, keys, owner[here], (found[here] & np.uint64(0xFFFFFFFF)).astype("<u4"))
+            answer = by_row(ids, keys, owner[here], found[here].astype("<u4")).drop_columns("id")
             n = answer.num_rows
             yield from answer.append_column("bucket", pa.array(np.arange(n) % buckets, pa.int32())).append_column("run", pa.nulls(n, pa.binary())).to_batches()
             # One entry for each anchor, with its smallest id here; if only that id has it, one for each of its texts.
             sent = np.union1d(first, np.flatnonzero(~here & (np.diff(owner, prepend=-1) != 0)))
             found, owner = found[sent], owner[sent]
-            bucket = (found >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            cuts = np.searchsorted(found, [b * (1 << SENT_BITS) // buckets for b in range(buckets + 1)])
             blobs, kept = [], []
             for b in range(buckets):
-                part = order[cuts[b] : cuts[b + 1]]
-                if len(part):
+                part = slice(cuts[b], cuts[b + 1])
+                if cuts[b] < cuts[b + 1]:
                     texts, local = np.unique(owner[part], return_inverse=True)
                     steps = np.diff(found[part], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T  # high bytes together: mostly zero
-                    header = np.array([len(part), len(texts)], "<i8").tobytes()
-                    blobs.append(header + ids[texts].tobytes() + keys[texts].tobytes() + steps.tobytes() + local.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+                    header = np.array([len(local), len(texts)], "<i8").tobytes()
+                    blobs.append(header + keys[texts].tobytes() + steps.tobytes() + local.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
                     kept.append(b)
-            none = pa.nulls(len(kept), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [none, none, pa.nulls(len(kept), pa.binary()), pa.array(kept, pa.int32()), pa.array(blobs, pa.binary())], ["id", "key", "data", "bucket", "run"]
+                [pa.nulls(len(kept), pa.int64()), pa.nulls(len(kept), pa.binary()), pa.array(kept, pa.int32()), pa.array(blobs, pa.binary())], ["key", "data", "bucket", "run"]
             )
 
     def merge(table: pa.Table) -> pa.Table:
-        answers = table.filter(pa.compute.is_valid(table["data"])).select(["id", "key", "data"])
-        ids, keys, found, owner, known = [], [], [], [], 0
+        answers = table.filter(pa.compute.is_valid(table["data"])).select(["key", "data"])
+        keys, found, owner, known = [], [], [], 0
         for run in table["run"].drop_null().to_pylist():
             n, texts = np.frombuffer(run, "<i8", 2)
-            ids.append(np.frombuffer(run, "<i8", texts, 16))
-            keys.append(np.frombuffer(run, "<i8", texts, 16 + 8 * texts))
-            at = 16 + 16 * texts
+            keys.append(np.frombuffer(run, "<i8", texts, 16))
+            at = 16 + 8 * texts
             found.append(np.cumsum(np.frombuffer(run, np.uint8, 8 * n, at).reshape(8, n).T.copy().view("<u8").ravel(), dtype=np.uint64))
             owner.append(np.frombuffer(run, np.uint8, 4 * n, at + 8 * n).reshape(4, n).T.copy().view("<u4").ravel().astype(np.int64) + known)
             known += int(texts)
         if not found:
             return answers
-        ids, keys, found, owner = map(np.concatenate, (ids, keys, found, owner))
+        keys, found, owner = map(np.concatenate, (keys, found, owner))
         order = np.argsort(found, kind="stable")
         found, owner = found[order], owner[order]
         same = found[1:] == found[:-1]
         several = np.append(same, False) | np.insert(same, 0, False)
-        return pa.concat_tables([answers, by_row(ids, keys, owner[several], (found[several] & np.uint64(0xFFFFFFFF)).astype("<u4"))])
+        return pa.concat_tables([answers, by_row(keys, keys, owner[several], found[several].astype("<u4")).drop_columns("id")])
 
-    sent = rows.mapInArrow(index, f"{ROWS}, bucket int, run binary")
-    return sent.groupBy("bucket").applyInArrow(merge, ROWS)
+    sent = rows.mapInArrow(index, "key long, data binary, bucket int, run binary")
+    return sent.groupBy("bucket").applyInArrow(merge, "key long, data binary")
 
 
 def in_smaller(ids: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -185,19 +195,28 @@ def whole_hash(total: np.ndarray, anchor: np.ndarray, skip: np.ndarray, size: np
     return mixed(total + anchor) + mixed(skip.astype(np.uint64) * np.uint64(1000) + size.astype(np.uint64))
 
 
-def repeated_spans(rows: DataFrame, buckets: int) -> DataFrame:
-    """(id, key, data): byte spans, as pairs of 32-bit integers, that smaller ids hold too.
+def surroundings(data: np.ndarray, ends: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """AROUND bytes beside the gram of each anchor, how many bytes its text lacks before it, and how many it has in all."""
+    low, high = np.maximum(at - BEFORE, ends[owner]), np.minimum(at + LENGTH, ends[owner + 1])
+    around = np.zeros((len(at), AROUND), np.uint8)
+    for column, offset in enumerate([*range(-BEFORE, 0), *range(GRAM, LENGTH)]):
+        inside = np.flatnonzero((at + offset >= low) & (at + offset < high))
+        around[inside, column] = data[at[inside] + offset]
+    return around, low - at + BEFORE, high - low
+
+
+def settled_anchors(rows: DataFrame, buckets: int) -> DataFrame:
+    """(id, key, spans, open): byte spans around anchors whose whole surroundings a smaller id has too.
 
-    rows also has `shared`: a list of what shared_anchors found for the row. Anchors
-    whose surroundings a smaller id of the same run has are settled before sending.
+    rows also has `shared`: a list of what shared_anchors found for the row. `open`
+    has the places of the other anchors that occur in different surroundings, of
+    which parts may be equal. Both are lists of 32-bit integers.
     """
-    columns = ["anchor", "id", "key", "at", "skip", "size", "around"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(AROUND)]
-    sizes = powers(AROUND + 1)
-    inverse = powers(AROUND + 1, pow(BASE, -1, 1 << 64))
-    offsets = np.concatenate([np.arange(BEFORE), np.arange(BEFORE) + LENGTH])
+    columns = ["anchor", "id", "key", "at", "cut", "whole", "spans"]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+    sizes = powers(AROUND)
 
-    def surroundings(batches):
+    def describe(batches):
         for (ids, keys, shared), data, ends in runs(batches, ["id", "key", "shared"]):
             at, found = anchors(data, ends)
             owner = np.searchsorted(ends, at, "right") - 1
@@ -206,60 +225,97 @@ def repeated_spans(rows: DataFrame, buckets: int) -> DataFrame:
             wanted = np.concatenate([w | np.uint64(i << 32) for i, w in enumerate(wanted)])
             hit = np.isin((found & np.uint64(0xFFFFFFFF)) | (owner.astype(np.uint64) << np.uint64(32)), wanted)
             at, found, owner = at[hit], found[hit], owner[hit]
-            low, high = np.maximum(at - BEFORE, ends[owner]), np.minimum(at + LENGTH, ends[owner + 1])
-            padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
-            around, total = np.empty((len(at), AROUND), np.uint8), np.empty(len(at), np.uint64)
-            for s in range(0, len(at), 50_000):
-                part = slice(s, s + 50_000)
-                place = offsets + at[part, None]
-                inside = (place - BEFORE >= low[part, None]) & (place - BEFORE < high[part, None])
-                around[part] = np.where(inside, padded[place], 0)
-                total[part] = ((around[part] + np.uint64(1)) * sizes[:-1]).sum(1)
-            skip, size = low - at + BEFORE, high - low
-            settled = in_smaller(ids[owner], whole_hash(total, found, skip, size))
-            start = ends[owner]
-            spans = np.stack([low - start, high - start], axis=1).astype("<i4")
-            answer = by_row(ids, keys, owner[settled], spans[settled]).rename_columns(["id", "key", "settled"])
+            around, skip, size = surroundings(data, ends, owner, at)
+            total = np.zeros(len(at), np.uint64)
+            for column, power in zip(around.T, sizes):
+                total += (column + np.uint64(1)) * power
+            whole = whole_hash(total, found, skip, size)
+            settled = in_smaller(ids[owner], whole)
+            at = at - ends[owner]
+            start = (at - BEFORE + skip)[settled]
+            answer = by_row(ids, keys, *united(owner[settled], start, start + size[settled]))
             n = answer.num_rows
-            empty = [pa.nulls(n, t) for t in [*types[3:-1], pa.binary()]]
-            for piece in answer.to_batches():
-                yield pa.RecordBatch.from_arrays([piece["id"], *piece.columns[:2], *(e[: len(piece)] for e in empty), piece["settled"]], [*columns, "settled"])
+            spread = pa.array(np.arange(n), pa.int32())
+            answer = pa.table([spread, answer["id"], answer["key"], *(pa.nulls(n, t) for t in types[3:-1]), answer["data"]], columns)
+            yield from answer.to_batches()
             rest = np.flatnonzero(~settled)
             for s in range(0, len(rest), 50_000):
                 part = rest[s : s + 50_000]
-                values = (found[part].view(np.int64), ids[owner[part]], keys[owner[part]], (at - start)[part], skip[part], size[part])
-                raw = pa.FixedSizeBinaryArray.from_buffers(types[-1], len(part), [None, pa.py_buffer(around[part].tobytes())])
-                arrays = [pa.array(v, t) for v, t in zip(values, types)] + [raw.cast(pa.binary()), pa.nulls(len(part), pa.binary())]
-                yield pa.RecordBatch.from_arrays(arrays, [*columns, "settled"])
+                values = [found[part].astype(np.uint32).view(np.int32), ids[owner[part]], keys[owner[part]], at[part], (skip * 100 + size)[part], whole[part].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*(pa.array(v, t) for v, t in zip(values, types)), pa.nulls(len(part), pa.binary())], columns)
 
     def compare(table: pa.Table) -> pa.Table:
-        answers = table.filter(pa.compute.is_valid(table["settled"])).select(["id", "key", "settled"]).rename_columns(["id", "key", "data"])
-        table = table.filter(pa.compute.is_null(table["settled"]))
+        known = table.filter(pa.compute.is_valid(table["spans"]))
+        answers = pa.table({"id": known["id"], "key": known["key"], "spans": known["spans"], "open": pa.nulls(len(known), pa.binary())})
+        table = table.filter(pa.compute.is_null(table["spans"]))
         if not len(table):
             return answers
+        anchor, ids, keys, at, cut, whole = (table[c].to_numpy() for c in columns[:-1])
+        settled = in_smaller(ids, whole)
+        rest = np.flatnonzero(~settled)  # each settled anchor has an equal one of a smaller id among them
+        rest = rest[np.lexsort((whole[rest], anchor[rest]))]
+        first = np.flatnonzero(np.append(True, anchor[rest][1:] != anchor[rest][:-1]))
+        last = np.append(first, len(rest))[1:] - 1
+        several = np.repeat(whole[rest][first] != whole[rest][last], last - first + 1)
+        keys, row, owner = np.unique(keys, return_index=True, return_inverse=True)
+        ids, start = ids[row], at - BEFORE + cut // 100
+        spans = by_row(ids, keys, *united(owner[settled], start[settled], (start + cut % 100)[settled]))
+        places = by_row(ids, keys, owner[rest[several]], at[rest[several]].astype("<i4"))
+        return pa.concat_tables([
+            answers,
+            pa.table({"id": spans["id"], "key": spans["key"], "spans": spans["data"], "open": pa.nulls(len(spans), pa.binary())}),
+            pa.table({"id": places["id"], "key": places["key"], "spans": pa.nulls(len(places), pa.binary()), "open": places["data"]}),
+        ])
+
+    sent = rows.mapInArrow(describe, "anchor int, id long, key long, at int, cut int, whole long, spans binary")
+    return sent.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInArrow(compare, "id long, key long, spans binary, open binary")
+
+
+def repeated_windows(rows: DataFrame, buckets: int) -> DataFrame:
+    """(id, key, data): byte spans, as pairs of 32-bit integers, of single windows that smaller ids hold too.
+
+    rows also has `open`: a list of what settled_anchors left open for the row.
+    """
+    columns = ["anchor", "id", "key", "at", "skip", "size", "around"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(AROUND)]
+    sizes, inverse = powers(AROUND), powers(AROUND, pow(BASE, -1, 1 << 64))
+
+    def describe(batches):
+        for (ids, keys, places), data, ends in runs(batches, ["id", "key", "open"]):
+            places = [np.frombuffer(b"".join(p), "<i4") for p in places]
+            owner = np.repeat(np.arange(len(places)), list(map(len, places)))
+            ids, keys, start = np.array(ids, np.int64)[owner], np.array(keys, np.int64)[owner], ends[owner]
+            at = np.concatenate(places) + start
+            gram = np.zeros(len(at), np.uint64)
+            for offset in range(GRAM):
+                gram = gram * np.uint64(BASE) + data[at + offset] + np.uint64(1)
+            around, skip, size = surroundings(data, ends, owner, at)
+            for s in range(0, len(at), 50_000):
+                part = slice(s, s + 50_000)
+                values = (mixed(gram[part]).view(np.int64), ids[part], keys[part], (at - start)[part], skip[part], size[part])
+                raw = pa.FixedSizeBinaryArray.from_buffers(types[-1], len(at[part]), [None, pa.py_buffer(around[part].tobytes())])
+                yield pa.RecordBatch.from_arrays([*(pa.array(v, t) for v, t in zip(values, types)), raw.cast(pa.binary())], columns)
+
+    def compare(table: pa.Table) -> pa.Table:
         anchor, ids, keys, at, skip, size = (table[c].to_numpy() for c in columns[:-1])
         around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(-1, AROUND)
         sums = np.zeros((len(ids), AROUND + 1), np.uint64)
-        np.cumsum((around + np.uint64(1)) * sizes[:-1], axis=1, out=sums[:, 1:])
+        np.cumsum((around + np.uint64(1)) * sizes, axis=1, out=sums[:, 1:])
         anchor = anchor.view(np.uint64)
-        everything = np.arange(len(ids))
-        whole = in_smaller(ids, whole_hash(sums[:, -1], anchor, skip, size))
-        starts, stops, owners = [(at - BEFORE + skip)[whole]], [(at - BEFORE + skip + size)[whole]], [everything[whole]]
-        rest = everything[~whole]  # each settled row has an equal one of a smaller id among them
+        starts, owners = [], []
         for begin in range(BEFORE + 1):
             # Bytes of this window outside the gram: they lie together in around.
-            which = rest[(skip[rest] <= begin) & (skip[rest] + size[rest] >= begin + LENGTH)]
+            which = np.flatnonzero((skip <= begin) & (skip + size >= begin + LENGTH))
             if len(which):
                 value = mixed((sums[which, begin + BEFORE] - sums[which, begin]) * inverse[begin] + anchor[which])
                 hit = which[in_smaller(ids[which], value)]
                 starts.append(at[hit] - BEFORE + begin)
-                stops.append(at[hit] - BEFORE + begin + LENGTH)
                 owners.append(hit)
-        pairs = np.stack([np.concatenate(starts), np.concatenate(stops)], axis=1).astype("<i4")
-        row = np.unique(np.stack([ids, keys]), axis=1, return_inverse=True)
-        return pa.concat_tables([answers, by_row(row[0][0], row[0][1], row[1].ravel()[np.concatenate(owners)], pairs)])
+        keys, row, owner = np.unique(keys, return_index=True, return_inverse=True)
+        starts = np.concatenate(starts)
+        return by_row(ids[row], keys, *united(owner[np.concatenate(owners)], starts, starts + LENGTH))
 
-    sent = rows.mapInArrow(surroundings, "anchor long, id long, key long, at int, skip int, size int, around binary, settled binary")
+    sent = rows.mapInArrow(describe, "anchor long, id long, key long, at int, skip int, size int, around binary")
     return sent.groupBy(F.pmod("anchor", F.lit(buckets)).alias("bucket")).applyInArrow(compare, ROWS)
 
 
@@ -277,29 +333,27 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id") -> DataFrame
     )
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
-    gathered = lambda found, name: found.groupBy("id", "key").agg(F.collect_list("data").alias(name))
     texts = rows.select("id", "key", "text")
-    # Both joins send the same columns of rows, so Spark shuffles the texts once for both.
-    sent = rows.select("id", "key", "row")
-    marked = sent.join(gathered(shared_anchors(texts, buckets), "shared"), ["id", "key"])
-    found = gathered(repeated_spans(marked, buckets), "found")
+    shared = stored(shared_anchors(texts, buckets), "shared-anchors").groupBy("key").agg(F.collect_list("data").alias("shared"))
+    settled = stored(settled_anchors(texts.join(shared, "key"), buckets), "settled-anchors")
+    places = settled.where("open is not null").groupBy("id", "key").agg(F.collect_list("open").alias("open"))
+    windows = stored(repeated_windows(texts.join(places, ["id", "key"]), buckets), "windows")
+    found = settled.where("spans is not null").select("id", "key", F.col("spans").alias("data")).union(windows)
+    found = found.groupBy("id", "key").agg(F.collect_list("data").alias("found"))
 
     def unite(batches):
         for batch in batches:
             spans = []
             for parts in batch.column("found").to_pylist():
                 pairs = np.frombuffer(b"".join(parts), "<i4").reshape(-1, 2)
-                pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
-                reach = np.maximum.accumulate(pairs[:, 1])
-                new = np.flatnonzero(np.append(True, pairs[1:, 0] > reach[:-1]))
-                last = np.append(new[1:], len(pairs)) - 1
-                spans.append([{"start": a, "end": b} for a, b in zip(pairs[new, 0].tolist(), reach[last].tolist())])
+                pairs = united(np.zeros(len(pairs), np.int64), pairs[:, 0], pairs[:, 1])[1]
+                spans.append([{"start": a, "end": b} for a, b in pairs.tolist()])
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(spans, kind)], ["id", "key", "spans"])
 
-    united = found.mapInArrow(unite, "id long, key long, spans array<struct<start:int,end:int>>")
+    spans = found.mapInArrow(unite, "id long, key long, spans array<struct<start:int,end:int>>")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return sent.join(united, ["id", "key"], "left").select("row.*", F.coalesce("spans", none).alias("spans"))
+    return rows.select("id", "key", "row").join(spans, ["id", "key"], "left").select("row.*", F.coalesce("spans", none).alias("spans"))
 
 
 def kept_bytes(text: str | None, spans: list) -> bytes:

@@ -63,3 +63,11 @@ def test_anchors_do_not_depend_on_pieces(monkeypatch):
     for size in (64, 999, 5000):
         monkeypatch.setattr(repeats, "PIECE_BYTES", size)
         assert all((a == b).all() for a, b in zip(repeats.anchors(data, ends), whole))
+
+
+def test_each_step_is_stored_before_the_next(spark):
+    # Shuffle files last as long as their job: the result may depend on one shuffle of the texts, not on those of all steps.
+    rows = [(i, f"{i} a passage that several documents hold, longer than fifty bytes {i}") for i in range(9)]
+    frame = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert "FlatMapGroupsInArrow" not in frame._jdf.queryExecution().toString()
+    assert sorted(len(r.spans) for r in frame.collect()) == [0] + [1] * 8
