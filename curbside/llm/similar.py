@@ -13,7 +13,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.llm.common import BASE, components, mixed, powers, read_table, stored
@@ -193,55 +193,58 @@ def maybe_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
-def gathered(texts: DataFrame, members: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
-    """Sends part of each member's set to the blocks of its hub: (row, mark, size, values, hub, label, block)."""
-    homes = members.groupBy("row", "mark").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
-    texts = maybe_in(texts, members, "row")
+def gathered(texts: DataFrame, members: DataFrame, part: Callable[[list[str]], list[bytes]]) -> GroupedData:
+    """Sends part of each member's text to the blocks of its hub: (row, mark, n_shingles, part, hub, label, block).
 
-    def sets(batches):
-        seen = set()  # equal rows within a task give their set once
+    The part is taken before the first shuffle, so a text never travels whole for a small part of it.
+    """
+    homes = members.groupBy("row", "mark", "n_shingles").agg(F.collect_list(F.struct("hub", "label", "blocks")).alias("homes"))
+
+    def parts(batches):
+        seen = set()  # equal rows within a task give their part once
         for batch in slices(batches, 200):
-            batch = batch.filter(pa.array([not (m in seen or seen.add(m)) for m in batch.column("mark").to_pylist()], pa.bool_()))
-            values = shingles(batch.column("text").to_pylist())
-            data = pa.array([part(v).tobytes() for v in values], pa.binary())
-            columns = [batch.column("row"), batch.column("mark"), batch.column("homes"), pa.array(list(map(len, values)), pa.int64()), data]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "mark", "homes", "size", "values"])
+            batch = batch.filter(pa.array([not (r in seen or seen.add(r)) for r in batch.column("row").to_pylist()], pa.bool_()))
+            data = pa.array(part(batch.column("text").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), data], ["row", "part"])
 
-    schema = f"row long, mark long, homes {homes.schema['homes'].dataType.simpleString()}, size long, values binary"
-    sent = texts.join(homes, "row").select("row", "mark", "homes", "text").mapInArrow(sets, schema)
-    sent = sent.withColumn("home", F.explode("homes")).select("row", "mark", "size", "values", "home.*")
+    sent = maybe_in(texts.select("row", "text"), members, "row").mapInArrow(parts, "row long, part binary").join(homes, "row")
+    sent = sent.withColumn("home", F.explode("homes")).select("row", "mark", "n_shingles", "part", "home.*")
     return sent.withColumn("block", F.explode("blocks")).drop("blocks").groupBy("hub", "block")
 
 
 def linked(texts: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between the marks of similar sets that meet in a group.
 
-    members has (row, mark, label, hub, blocks): one task compares the sets of one
-    block. Samples go first, and only sets that may have a partner follow whole.
+    members has (row, mark, n_shingles, label, hub, blocks): one task compares the sets
+    of one block. Samples go first, and only sets that may have a partner follow whole,
+    as texts: these take less room than their shingles' hashes, which cannot be compressed.
     """
 
-    def distinct_sets(table: pa.Table, kind: type) -> tuple[pa.Table, list[np.ndarray]]:
-        table = table.take(pa.array(np.unique(table["mark"].to_numpy(), return_index=True)[1]))
-        return table, [np.frombuffer(v, kind) for v in table["values"].to_pylist()]
+    def distinct_sets(table: pa.Table) -> pa.Table:
+        return table.take(pa.array(np.unique(table["mark"].to_numpy(), return_index=True)[1]))
 
     def screen(table: pa.Table) -> pa.Table:
-        table, samples = distinct_sets(table, np.uint32)
-        found = with_partner(samples, table["size"].to_numpy())
-        return table.select(["row", "mark", "label", "hub", "block"]).filter(pa.array(found))
+        table = distinct_sets(table)
+        found = with_partner([np.frombuffer(v, np.uint32) for v in table["part"].to_pylist()], table["n_shingles"].to_numpy())
+        return table.select(["row", "mark", "n_shingles", "label", "hub", "block"]).filter(pa.array(found))
 
     def compare(table: pa.Table) -> pa.Table:
-        table, values = distinct_sets(table, np.uint64)
+        table = distinct_sets(table)
+        values = [v for batch in slices(table.to_batches(), 200) for v in shingles([t.decode() for t in batch.column("part").to_pylist()])]
         a, b = np.array(similar_pairs(values, table["label"].to_numpy()), np.int64).reshape(-1, 2).T
         marks = table["mark"].to_numpy()
         return pa.table({"a": marks[a], "b": marks[b]})
 
-    def sample(values: np.ndarray) -> np.ndarray:
+    def samples(texts: list[str]) -> list[bytes]:
         """32 bits of each hash in the lowest quarter of all."""
-        return (values[: np.searchsorted(values, np.uint64(1 << 62))] >> np.uint64(30)).astype(np.uint32)
+        return [(v[: np.searchsorted(v, np.uint64(1 << 62))] >> np.uint64(30)).astype(np.uint32).tobytes() for v in shingles(texts)]
 
-    near = gathered(texts, members, sample).applyInArrow(screen, "row long, mark long, label long, hub long, block string")
+    def whole(texts: list[str]) -> list[bytes]:
+        return [(t or "").encode() for t in texts]
+
+    near = gathered(texts, members, samples).applyInArrow(screen, "row long, mark long, n_shingles long, label long, hub long, block string")
     near = stored(near.withColumn("blocks", F.array("block")), "near")
-    return gathered(texts, near, np.asarray).applyInArrow(compare, "a long, b long")
+    return gathered(texts, near, whole).applyInArrow(compare, "a long, b long")
 
 
 def large_groups(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -285,21 +288,30 @@ def similar_texts(documents: DataFrame, id_column: str = "doc_id", block_shingle
         return np.concatenate([values[:n] ^ np.uint64(r * BASE % 2**64) for r in {least.bit_length() // 2, len(values).bit_length() // 2}])
 
     def describe(batches):
-        seen = {None}  # copies within a task give their keys once
         for batch in slices(batches):
             values = shingles(batch.column("text").to_pylist())
             marks = [set_id(v) if len(v) else None for v in values]
-            first = [None if m in seen or seen.add(m) else rare_first(v).view(np.int64) for m, v in zip(marks, values)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("row"), pa.array(marks, pa.int64()), pa.array([len(v) for v in values], pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                ["id", "row", "mark", "n_shingles", "keys"],
+                [batch.column("id"), batch.column("row"), pa.array(marks, pa.int64()), pa.array([len(v) for v in values], pa.int64())],
+                ["id", "row", "mark", "n_shingles"],
             )
 
-    described = stored(texts.mapInArrow(describe, "id long, row long, mark long, n_shingles long, keys array<long>"), "shingles")
+    def give_keys(batches):
+        seen = set()  # copies within a task give their keys once
+        for batch in slices(batches):
+            found = {set_id(v): v for v in shingles(batch.column("text").to_pylist()) if len(v)}
+            first = {mark: rare_first(v).view(np.int64) for mark, v in found.items() if mark not in seen}
+            seen.update(first)
+            if first:
+                marks = np.repeat(np.array(list(first), np.int64), list(map(len, first.values())))
+                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(np.concatenate(list(first.values())))], ["mark", "key"])
+
+    described = stored(texts.mapInArrow(describe, "id long, row long, mark long, n_shingles long"), "shingles")
     marks = described.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"))
-    keys = described.select("mark", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("mark").alias("hub"))
-    pairs = keys.join(hubs, "key").where("hub <> mark").select("hub", "mark").distinct()
+    # Keys are many times the size of the rest: they are made again from the texts, not stored, and shuffled once.
+    keys = texts.select("text").mapInArrow(give_keys, "mark long, key long")
+    hubs = keys.select("mark", F.min("mark").over(Window.partitionBy("key")).alias("hub"))
+    pairs = hubs.where("hub <> mark").select("hub", "mark").distinct()
     # A hub is a member of its own group.
     pairs = pairs.select("hub", F.explode(F.array("hub", "mark")).alias("mark")).distinct()
     members = stored(pairs.join(marks, "mark"), "members")

@@ -1,7 +1,11 @@
+import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from curbside.llm.similar import similar_texts
+from curbside.session import checkpoint_root
 
 
 def expected(rows):
@@ -58,3 +62,16 @@ def test_texts_without_ids_link_others(spark):
     rows = [(1, changed()), (None, changed(10, 30)), (None, changed(10, 30)), (3, changed(10, 30, 50, 70)), (4, "a b c d e f")]
     found = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 1), (1, 1), (3, 1), (4, 4)]
+
+
+def test_stored_steps_take_little_room_beside_the_texts(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(800)), lambda i: F.hex(F.xxhash64("doc_id", i)))
+    texts = spark.range(500).withColumnRenamed("id", "doc_id").withColumn("text", F.array_join(words, " "))
+
+    def stored():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(f"{folder}/{file}") for folder, _, files in os.walk(root) for file in files)
+
+    before = stored()
+    assert similar_texts(texts).where("component_id = doc_id").count() == 500
+    assert stored() - before < texts.agg(F.sum(F.length("text"))).first()[0] / 20
