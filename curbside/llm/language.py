@@ -9,8 +9,9 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ WORD_LIMIT = 6.0
 SWITCH = 16.0
 #: Longer runs of letters are no single words, but clauses in scripts without spaces.
 LONGEST = 40
+#: Words whose n-grams are in memory at once; each takes some kilobytes.
+PORTION = 5000
 
 
 def script(word: str) -> str:
@@ -62,7 +65,7 @@ def words_of(text: str) -> list[str]:
     return out
 
 
-def slots(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def slots(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of one to four characters and whole words: (slot, word number), by word.
 
     Each word is read between two marks, so its ends count as characters.
@@ -110,8 +113,8 @@ class LanguageModel:
             self.known, self.scores = {}, None
         if new := list(set(found).difference(self.known)):
             self.known |= zip(new, range(len(self.known), len(self.known) + len(new)))
-            fresh = self._score(new)
-            self.scores = fresh if self.scores is None else np.concatenate([self.scores, fresh])
+            fresh = [self._score(new[i : i + PORTION]) for i in range(0, len(new), PORTION)]
+            self.scores = np.concatenate(fresh if self.scores is None else [self.scores, *fresh])
         if not found:
             return np.empty((0, len(self.languages)))
         return self.scores[np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))]
@@ -197,9 +200,10 @@ def learn_languages(labelled: DataFrame, per_language: int = 4000) -> LanguageMo
                     continue
                 for word, n in found.items():
                     written[lang, script(word)] += n * len(word)
-                slot, owner = slots(list(found))
-                times = np.array(list(found.values()))[owner]
-                grams[lang] = grams.get(lang, 0) + np.bincount(slot, times, SLOTS)
+                for portion in batched(found.items(), PORTION):
+                    part, n = zip(*portion)
+                    slot, owner = slots(part)
+                    grams[lang] = grams.get(lang, 0) + np.bincount(slot, np.array(n)[owner], SLOTS)
         rows = [(lang, slot, None, int(n[slot])) for lang, n in grams.items() for slot in np.flatnonzero(n).tolist()] + [(lang, None, s, n) for (lang, s), n in written.items()]
         if rows:
             lang, slot, name, n = zip(*rows)

@@ -1,6 +1,8 @@
+import tracemalloc
+
 import numpy as np
 
-from curbside.llm.language import SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script, words_of
+from curbside.llm.language import SLOTS, SWITCH, LanguageModel, document_languages, identify_languages, learn_languages, script, words_of
 
 
 def test_held_out_documents(spark, sf001):
@@ -52,3 +54,13 @@ def test_long_runs_of_letters_count_whole(spark):
 
 def test_numbers_that_are_not_digits_are_no_letters():
     assert words_of("½ ² ① 7 x² año") == ["x²", "año"]
+
+
+def test_many_new_words_take_little_memory():
+    model = LanguageModel(list("abcdefgh"), np.zeros((SLOTS, 8)), [{"latin"}] * 8)
+    words = [f"{a}{b}{c}{d}word" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop" for c in "abcdefghijklmnop" for d in "abcdefghij"]
+    tracemalloc.start()
+    scores = model.words(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.shape == (len(words), 8) and peak < 80e6
