@@ -89,3 +89,26 @@ def test_one_pass_sgd_takes_rows_in_any_portions():
     for start in range(0, 103, 7):
         pieces.add(x[start:start + 7], y[start:start + 7])
     assert np.allclose(whole.finish(), pieces.finish()) and whole.rows == pieces.rows == 103
+
+
+def test_multinomial_fit_is_the_likeliest_in_few_passes(spark, monkeypatch):
+    import numpy as np
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    from curbside.operators import softmax
+
+    # Made-up rows: noisy classes from two features that nearly agree and one that never changes.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 1)) + rng.normal(size=(3000, 3)) * [0.02, 0.02, 0] + [0, 5, 0]
+    x[:, 2] = 7
+    y = (np.array([[0, 0], [30, -30], [1, 1]]) @ (x[:, :2] - [0, 5]).T + rng.gumbel(size=(3, 3000))).argmax(0)
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y)], "features array<float>, y int").cache()
+    passes, total = [], softmax.total
+    monkeypatch.setattr(softmax, "total", lambda *a: passes.append(1) or total(*a))
+    weights = softmax.fit(rows, 3)
+    model = LogisticRegression(labelCol="y", family="multinomial", tol=1e-10, maxIter=500).fit(rows.withColumn("features", array_to_vector("features")))
+    expected = x @ model.coefficientMatrix.toArray().T + model.interceptVector.toArray()
+    found = x @ weights[:, :-1].T + weights[:, -1]
+    chances = [np.exp(s) / np.exp(s).sum(1, keepdims=True) for s in (expected, found)]
+    assert np.abs(chances[0] - chances[1]).max() < 0.01 and len(passes) < 30
