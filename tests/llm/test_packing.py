@@ -1,10 +1,13 @@
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from curbside.llm.packing import WINDOW, Mixture, pack_documents
+from curbside.llm.packing import WINDOW, Mixture, cut_documents, pack_documents, split_values
+from curbside.llm.tokens import encoded_batches, tokenizer_definition
 
 
 def test_every_window_holds_the_mixture():
@@ -29,6 +32,39 @@ def test_every_window_holds_the_mixture():
     assert np.abs(counts.cumsum(1) - shares[:, None] * np.arange(1, whole // WINDOW + 1)).max() < 4
 
 
+def test_documents_are_cut_where_their_queues_are():
+    totals = [400_000, 90_000, 3]
+    mixture = Mixture(totals)
+    rng = np.random.default_rng(3)
+    documents = []
+    for queue, total in enumerate(totals):
+        first = 0
+        while first < total:
+            documents.append((queue, first, min(int(rng.integers(1, 3000)), total - first)))
+            first += documents[-1][2]
+    documents = [documents[i] for i in rng.permutation(len(documents))[:200]]  # with gaps, in any order
+    found = [x.tolist() for x in cut_documents(mixture, *np.array(documents).T)]
+    expected = [(row, *piece) for row, d in enumerate(documents) for piece in zip(*(x.tolist() for x in mixture.pieces(*d)))]
+    assert list(zip(*found)) == expected
+
+
+def test_values_are_split_without_gaps():
+    values = pa.array([b"before", b"abcd", b"", b"efg", b"after"]).slice(1, 3)
+    assert split_values(values, np.array([1, 3, 0, 2, 1])).to_pylist() == [b"a", b"bcd", b"", b"ef", b"g"]
+    assert split_values(values.slice(0, 0), np.array([], int)).to_pylist() == []
+
+
+def test_tokens_take_few_bytes():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words here, " * 200] * 500})
+    definition = tokenizer_definition()
+    next(encoded_batches([batch], definition, reuse=False))  # loads the vocabulary
+    tracemalloc.start()
+    _, ids = next(encoded_batches([batch], definition, reuse=False))
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 6 * sum(map(len, ids))  # Python integers in a list would take 36 bytes each
+
+
 def check(rows, documents):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = sorted(library.encode(t or "", add_special_tokens=False).ids + [0] for _, t, _ in documents)

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from curbside.llm import tokens
@@ -25,6 +26,21 @@ def test_any_text_encodes_like_the_tokenizer(monkeypatch):
     assert [decode(f, tokenizer_definition()) for f in found] == [t or "" for t in texts]
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(PIECES, k=rng.randint(0, 120))) for _ in range(1500)] + ["", None, " ", "a ", " a", "x" * 5000, " " * 3000]
+    encoder, library = ChunkEncoder(tokenizer_definition()), plain()
+    for column in (pa.array([None, *texts]).slice(1), pa.array([None, "a", None]).slice(1), pa.array(["", None]), pa.array([], pa.string())):
+        expected = [library.encode(t or "", add_special_tokens=False).ids for t in column.to_pylist()]
+        assert [f.tolist() for f in encoder.encode_words(column)] == expected
+
+    seen = []
+    alone = encoder.encode_alone
+    monkeypatch.setattr(encoder, "encode_alone", lambda text: seen.append(text) or alone(text))
+    encoder.encode_words(pa.array(["first" + " some words here" * 1000 + "\n"] * 50))
+    assert sum(map(len, seen)) < 50
+
+
 def test_documents_encode_like_the_tokenizer(spark, sf001):
     library = plain()
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
